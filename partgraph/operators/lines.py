@@ -23,9 +23,16 @@ def line_offsets(
     order_col: str = "line_no",
     line_col: str = "line",
     block_lines: int = DEFAULT_BLOCK_LINES,
+    block_col: str | None = None,
 ) -> DataFrame:
-    """Add ``offset``: where each line starts in its uncompressed file."""
-    blocked = lines.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_lines))).withColumn(
+    """Add ``offset``: where each line starts in its uncompressed file.
+
+    Blocks are runs of ``block_lines`` consecutive ``order_col`` values, or,
+    when ``block_col`` is given, its values (for example the file split that
+    read the line), which must increase with the line order.
+    """
+    block = F.col(block_col) if block_col else F.floor(F.col(order_col) / F.lit(block_lines))
+    blocked = lines.withColumn("_block", block).withColumn(
         "_len", (F.octet_length(F.col(line_col)) + 1).cast("long")
     )
     earlier_blocks = Window.partitionBy(group_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
