@@ -8,7 +8,9 @@ from partgraph.operators import audience as au
 from partgraph.plans.sql import CATEGORY, strict_key_sql
 from partgraph.schemas import DEFAULT_CATEGORY
 from partgraph.sources import tables
+from partgraph.session import scratch_path
 from partgraph.sources import text as tsv
+from partgraph.streaming import refresh
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,6 +44,15 @@ def approx_unique_users_per_part(spark: SparkSession, tables_dir: str) -> DataFr
     return au.approx_unique_users_per_part(_log(spark, tables_dir), DEFAULT_CATEGORY)
 
 
+def refresh_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the search log day by day to a fresh stored count table and
+    return the stored table."""
+    store = scratch_path(spark, "unique-users-store")
+    log = tables.search_log(spark, tables_dir)
+    refresh.refresh_unique_users(spark, log, store)
+    return refresh.stored_counts(spark, store)
+
+
 def run_unique_users_per_part(log: DataFrame, output: str, category: str | None = None) -> None:
     """Count distinct searchers per part and write headerless TSV, replacing ``output``."""
     tsv.write_tsv(au.unique_users_per_part(log, category), output)
@@ -62,6 +73,8 @@ SELECT part_number, count(*) AS cnt FROM (
 ) GROUP BY part_number
 """
 
+REFRESH_UNIQUE_USERS_SQL = UNIQUE_USERS_ALL_CATEGORIES_SQL
+
 UNIQUE_USERS_PER_PART_AND_CATEGORY_SQL = f"""
 SELECT category, part_number, count(*) AS cnt FROM (
   SELECT DISTINCT category, coalesce(part_number, '') AS part_number, {_USER} FROM search_log

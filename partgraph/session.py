@@ -8,6 +8,7 @@ session time zone so that calendar days are the same on every executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,12 +62,21 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and written intermediate tables."""
+    """The cluster-wide folder for checkpoints and written intermediate tables.
+
+    It is read from ``spark.checkpoint.dir``. Only a single-machine
+    (``local``) session without one gets a fresh folder of its own; on a
+    cluster an unset folder is an error, since a machine-local folder would
+    not be visible to other executors.
+    """
     value = configured_checkpoint_dir(spark)
     if not value:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; name a folder that every executor can reach"
+            )
+        value = tempfile.mkdtemp(prefix="partgraph-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
