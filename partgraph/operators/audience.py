@@ -60,17 +60,21 @@ def unique_users_daily(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_users_per_part(log: DataFrame, category: str | None = None, rsd: float = 0.01) -> DataFrame:
-    """(part_number, est_users) from a HyperLogLog++ sketch per part.
-
-    One exchange of fixed-size sketches instead of the two exchanges of the
-    exact count. ``rsd=0.01`` gives a 1% relative standard error for large
-    counts; small counts fall in the sketch's linear-counting range, where
-    the estimate is close to exact.
+def approx_unique_users_per_part(log: DataFrame, category: str | None = None, lg_config_k: int = 16) -> DataFrame:
+    """(part_number, est_users) from a DataSketches HLL sketch per part.
+
+    One exchange of mergeable sketches instead of the two exchanges of the
+    exact count. A sketch holds small cardinalities as a list of hashed
+    coupons, which is close to exact, and switches to 2^lg_config_k
+    registers beyond that: ``lg_config_k=16`` gives a relative standard
+    error of about 0.4%, far inside a 5% bound. A searcher enters the sketch
+    as a 64-bit hash of (address, agent), so the two fields stay apart.
     """
-    user_hash = F.xxhash64(F.coalesce(F.col("ct_remote_address"), F.lit("")), F.coalesce(F.col("ct_user_agent"), F.lit("")))
+    user_hash = F.xxhash64(
+        F.coalesce(F.col("ct_remote_address"), F.lit("")), F.coalesce(F.col("ct_user_agent"), F.lit(""))
+    )
     return (
         in_category(log, category)
         .groupBy(searched_part().alias("part_number"))
-        .agg(F.approx_count_distinct(user_hash, rsd).cast("double").alias("est_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(user_hash, lg_config_k)).cast("double").alias("est_users"))
     )
