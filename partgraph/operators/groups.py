@@ -12,7 +12,7 @@ is spread over many tasks rather than expanded by one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partgraph.functions.keys import MEMBER_SEPARATOR, first_token, odd_tokens, split_fields, strict_key
@@ -34,7 +34,7 @@ def group_keys(groups: DataFrame) -> DataFrame:
     """Well-formed lines as (group_id, keys): the distinct strict keys of the parts."""
     parsed = parse_group_lines(groups).filter(~F.col("malformed"))
     keys = F.array_distinct(F.transform(odd_tokens(F.col("tokens")), strict_key))
-    return parsed.select("group_id", keys.alias("keys"))
+    return parsed.select("group_id", "members", keys.alias("keys"))
 
 
 def malformed_group_lines(groups: DataFrame) -> DataFrame:
@@ -57,10 +57,19 @@ def _pairs_in_row(keyed: DataFrame) -> DataFrame:
 
 
 def _pairs_by_join(keyed: DataFrame, pairs_per_task: int) -> DataFrame:
-    members = keyed.withColumn("_line", F.monotonically_increasing_id()).select(
-        "_line", "group_id", F.explode("keys").alias("key")
+    # A line is identified by its group id, two independent hashes of its
+    # member list and its copy number among identical lines. Copies are
+    # interchangeable, so numbering them in any order gives the same result,
+    # and a re-run task computes the same identities.
+    copy = Window.partitionBy("group_id", "_h1", "_h2").orderBy("group_id")
+    lines = (
+        keyed.withColumn("_h1", F.xxhash64("members"))
+        .withColumn("_h2", F.hash("members"))
+        .withColumn("_copy", F.row_number().over(copy))
     )
-    pairs = ordered_pairs_within_groups(members, ["_line", "group_id"], "key", pairs_per_task=pairs_per_task)
+    line_cols = ["group_id", "_h1", "_h2", "_copy"]
+    members = lines.select(*line_cols, F.explode("keys").alias("key"))
+    pairs = ordered_pairs_within_groups(members, line_cols, "key", pairs_per_task=pairs_per_task)
     return pairs.select(F.col("a").alias("part1"), F.col("b").alias("part2"), "group_id")
 
 
