@@ -58,22 +58,26 @@ def header_positions_frame(catalog_lines: DataFrame, shard: str = HEADER_SHARD)
     )
 
 
-def _framed(lines: DataFrame, header: str) -> DataFrame:
-    """Data lines (those not equal to the header) with their split fields."""
-    return lines.filter(F.col("line") != F.lit(header)).withColumn("_fields", split_fields("line"))
+def _framed(lines: DataFrame, header: str, keep_header_row: bool = False) -> DataFrame:
+    """Data lines (those not equal to the header, unless kept) with their split fields."""
+    if not keep_header_row:
+        lines = lines.filter(F.col("line") != F.lit(header))
+    return lines.withColumn("_fields", split_fields("line"))
 
 
-def extract_catalog(lines: DataFrame, header: str) -> DataFrame:
+def extract_catalog(lines: DataFrame, header: str, keep_header_row: bool = False) -> DataFrame:
     """Clean five-column catalogue rows from raw extract lines (column ``line``).
 
     Lines equal to the header are dropped, lines too short to reach every
     needed position are left out (see :func:`short_lines`), and the rest are
     cleaned: the part number by :func:`catalog_part_key`, the attributes by
     quote removal with blanks as ``#####``. Repeated lines stay repeated.
+    ``keep_header_row`` keeps header lines as ordinary rows (part number
+    ``MFRPARTNUMBER``), as a plain line-by-line extract would.
     """
     positions = header_positions(header)
     widest = max(positions.values())
-    framed = _framed(lines, header).filter(F.size("_fields") > widest)
+    framed = _framed(lines, header, keep_header_row).filter(F.size("_fields") > widest)
     out = []
     for name, column in CATALOG_COLUMNS:
         field = F.get(F.col("_fields"), positions[name])

@@ -342,3 +342,9 @@ def test_expand_groups_cut_at_first_white_space(spark):
         F.split(first_token("members"), "\x07", -1).alias("t")
     )
     assert got.first().t == ["m", "a-1", "m", "b"]
+
+
+def test_header_row_can_be_kept(catalog_lines):
+    kept = cat.extract_catalog(catalog_lines, CATALOG_HEADER, keep_header_row=True)
+    assert kept.filter(F.col("part_number") == "MFRPARTNUMBER").count() == 1
+    assert kept.count() == 6
