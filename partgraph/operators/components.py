@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
     spark = edges.sparkSession
     shared_dir(spark)
     nodes = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    current = edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint(eager=True)
+    current = edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct()
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
         if _settled(current):

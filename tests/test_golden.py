@@ -163,6 +163,8 @@ def test_label_bridge_pairs(relations, equiv, scratch):
     assert rows(got) == Counter(
         [("AB1", "CD2", "2:9", "Y"), ("CD2", "AB1", "9:2", "Y"), ("AB1", "AB1", "4:6", "N"), ("AB1", "AB1", "6:4", "N")]
     )
+    assert rows(br.bridge_pair_report(relations, equiv, "MCU")) == rows(got)
+    assert rows(br.bridge_pair_report(relations, equiv, "MCU", pairs_per_task=1)) == rows(got)
     assert run_bridge_pair_report(relations, equiv, f"{scratch}/l2", "MCU") == {"bridge_pairs": 4, "fff_flagged": 2}
 
 

@@ -138,3 +138,17 @@ def test_components_link_chains(spark):
     )
     got = {r.part_key: r.component for r in equivalence.build_equivalence_components(equiv).collect()}
     assert got == {"A1": "A1", "B2": "A1", "C3": "A1", "G7": "A1", "D4": "D4", "E5": "E5", "F6": "E5"}
+
+
+def test_components_converge_on_long_chains(spark):
+    import random
+
+    names = [f"K{i:03d}" for i in range(60)]
+    order = names[:]
+    random.Random(7).shuffle(order)
+    chain = [(order[i], order[i + 1]) for i in range(len(order) - 1)]
+    chain += [("Z1", "Z2"), ("Z2", "Z3")]
+    equiv = spark.createDataFrame(chain, "part1 string, part2 string")
+    got = {r.part_key: r.component for r in equivalence.build_equivalence_components(equiv).collect()}
+    assert {k: v for k, v in got.items() if k.startswith("K")} == {k: "K000" for k in names}
+    assert {got["Z1"], got["Z2"], got["Z3"]} == {"Z1"}
