@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL used to test the queries.
+"""Building blocks of the DuckDB SQL that states what each query returns.
 
 The plans state, next to each query, a DuckDB query over the input tables
 (registered as views under their table names) that returns the same rows.

@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with a DuckDB reference query."""
+"""Multiset comparison of a Spark result with a DuckDB query."""
 
 from __future__ import annotations
 
@@ -42,4 +42,4 @@ def diff(df, con, sql: str, limit: int = 5) -> str:
         return ""
     extra = list((got - want).items())[:limit]
     missing = list((want - got).items())[:limit]
-    return f"spark rows {sum(got.values())}, reference rows {sum(want.values())}; extra {extra}; missing {missing}"
+    return f"spark rows {sum(got.values())}, DuckDB rows {sum(want.values())}; extra {extra}; missing {missing}"
