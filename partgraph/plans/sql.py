@@ -19,10 +19,24 @@ def _last_position(name: str) -> str:
     return f"len(h) - list_position(list_reverse(h), '{name}')"
 
 
-def _attribute(field: str) -> str:
+def attribute_sql(field: str) -> str:
+    """Catalogue attribute in DuckDB: quotes removed, blank becomes '#####'."""
     return f"CASE WHEN replace({field}, '\"', '') = '' THEN '#####' ELSE replace({field}, '\"', '') END"
 
 
+def catalog_key_sql(field: str) -> str:
+    """Catalogue part number in DuckDB: white space and hyphens, tags and
+    quotes removed, upper-cased, control characters trimmed."""
+    return (
+        f"regexp_replace(upper(replace(regexp_replace(regexp_replace({field}, "
+        "'[ \\t\\n\\x0B\\f\\r-]', '', 'g'), '</?[^>]+>', '', 'g'), '\"', '')), "
+        "'^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    )
+
+
+_attribute = attribute_sql
+
+
 # The cleaned catalogue, as a CTE body: header from line 0 of the first
 # shard, last position of each needed name, short and header lines dropped.
 CATALOG_CTE = f"""
@@ -42,9 +56,7 @@ hdr AS (
   FROM catalog_lines l, pos WHERE l.line <> pos.header
 ), catalog AS (
   SELECT
-    regexp_replace(upper(replace(regexp_replace(regexp_replace(f[p_pn + 1],
-        '[ \\t\\n\\x0B\\f\\r-]', '', 'g'), '</?[^>]+>', '', 'g'), '"', '')),
-        '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS part_number,
+    {catalog_key_sql('f[p_pn + 1]')} AS part_number,
     {_attribute('f[p_cls + 1]')} AS ihs_class,
     {_attribute('f[p_cat + 1]')} AS ihs_category,
     {_attribute('f[p_sub + 1]')} AS sub_category,
