@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from partgraph import schemas
 from partgraph.operators import audience as au
 from partgraph.operators import bridges as br
-from partgraph.operators import catalog as cat
-from partgraph.operators import equivalence as eq
 from partgraph.plans import bridge as bridge_plans
+from partgraph.plans import catalog as catalog_plans
 from partgraph.plans import direct as direct_plans
 from partgraph.plans import groups as group_plans
 from partgraph.plans.text import run_recompress_text
@@ -72,24 +71,21 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     job, pq = args.job, args.parquet
     if job == "extract-catalog":
         lines, header = _catalog_lines(spark, args.catalog_dir)
-        if args.quarantine:
-            tsv.write_tsv(cat.short_lines(lines, header).drop("_fields"), args.quarantine)
-        tsv.write_named_tsv(cat.extract_catalog(lines, header), args.out, compression="bzip2")
+        catalog_plans.run_extract_catalog(lines, header, args.out, args.quarantine)
     elif job == "label-direct-pairs":
         relations = _read(spark, args.related, schemas.RELATIONS, pq)
         equiv = _read(spark, args.equiv, schemas.EQUIV_PAIRS, pq)
         _print(direct_plans.run_label_direct_pairs(relations, equiv, args.out, args.category1, args.category2))
     elif job == "slim-pairs":
         labelled = _read(spark, args.pairs, schemas.DIRECT_PAIRS, pq)
-        tsv.write_tsv(eq.slim_pairs(labelled), args.out, sort_lines=True, num_files=args.files)
+        direct_plans.run_slim_pairs(labelled, args.out, args.files)
     elif job == "attach-manufacturer":
         pairs = tsv.read_named_tsv(spark, args.pairs, types={"weight": schemas.I}) if args.named_input else _read(
             spark, args.pairs, schemas.SLIM_PAIRS, pq
         )
         key = int(args.key_col) if args.key_col is not None and args.key_col.isdigit() else args.key_col
-        out_col = args.out_col or ("manu1" if "manu1" not in pairs.columns else "manu2")
-        result = cat.attach_manufacturer(pairs, _catalog(spark, args.catalog, pq), key, out_col, args.th_wt)
-        tsv.write_named_tsv(result, args.out)
+        catalog = _catalog(spark, args.catalog, pq)
+        _print(direct_plans.run_attach_manufacturer(pairs, catalog, args.out, key, args.th_wt, args.out_col))
     elif job == "bridge-pairs":
         relations = _read(spark, args.related, schemas.RELATIONS, pq)
         tsv.write_tsv(br.bridge_pairs(relations, args.category), args.out)
@@ -128,6 +124,7 @@ def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="partgraph", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     top.add_argument("--master", default=None, help="Spark master; the cluster's default when omitted")
     top.add_argument("--parquet", action="store_true", help="read Parquet tables instead of text files")
+    top.add_argument("--cluster-profile", action="store_true", help="apply the large-cluster session settings")
     jobs = top.add_subparsers(dest="job", required=True)
 
     def job(name: str, help_text: str) -> argparse.ArgumentParser:
@@ -185,7 +182,8 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
-    spark = build_session(master=args.master, app_name=f"partgraph-{args.job}")
+    profile = "cluster" if args.cluster_profile else "default"
+    spark = build_session(master=args.master, app_name=f"partgraph-{args.job}", profile=profile)
     run(args, spark)
     return 0
 

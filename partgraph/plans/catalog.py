@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from partgraph.operators import catalog as cat
 from partgraph.plans.sql import CATALOG_CTE
 from partgraph.sources import tables
+from partgraph.sources import text as tsv
 
 
 def cleaned_catalog(lines: DataFrame) -> DataFrame:
@@ -45,6 +46,14 @@ def catalog_key_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.key_mismatches(extract_catalog(spark, tables_dir))
 
 
+def run_extract_catalog(lines: DataFrame, header: str, output: str, quarantine: str | None = None) -> None:
+    """Write the clean catalogue as bzip2 named-field TSV (header in the
+    ``_header`` side-car), short lines to ``quarantine`` if given."""
+    if quarantine:
+        tsv.write_tsv(cat.short_lines(lines, header).select("shard", "line", "fields"), quarantine)
+    tsv.write_named_tsv(cat.extract_catalog(lines, header), output, compression="bzip2")
+
+
 EXTRACT_CATALOG_SQL = f"WITH {CATALOG_CTE.strip()} SELECT * FROM catalog"
 
 CATALOG_HEADER_POSITIONS_SQL = """

@@ -24,22 +24,47 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes: many
+# initial shuffle partitions that adaptive execution coalesces to about
+# 256 MB each, larger scan splits, skew splitting for partitions far above
+# the median, a larger size-checked broadcast limit, and the RocksDB state
+# store so that streaming de-duplication state lives on local disk.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "partgraph",
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra_conf: dict[str, str] | None = None,
+    profile: str = "default",
 ) -> SparkSession:
     """Create or reuse a session with the recommended settings.
 
-    ``checkpoint_dir`` is only applied when the cluster has not named one
-    already, so a shared folder chosen by the cluster always wins.
+    ``profile="cluster"`` adds :data:`CLUSTER_CONF`. ``checkpoint_dir`` is
+    only applied when the cluster has not named one already, so a shared
+    folder chosen by the cluster always wins.
     """
+    if profile not in ("default", "cluster"):
+        raise ValueError("profile must be 'default' or 'cluster'")
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in RECOMMENDED_CONF.items():
+    settings = {**RECOMMENDED_CONF, **(CLUSTER_CONF if profile == "cluster" else {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

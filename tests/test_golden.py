@@ -350,3 +350,16 @@ def test_header_row_can_be_kept(catalog_lines):
     kept = cat.extract_catalog(catalog_lines, CATALOG_HEADER, keep_header_row=True)
     assert kept.filter(F.col("part_number") == "MFRPARTNUMBER").count() == 1
     assert kept.count() == 6
+
+
+def test_attach_manufacturer_job_counts_heavy_rows(spark, relations, equiv, catalog, scratch):
+    from partgraph.plans.direct import run_attach_manufacturer
+
+    slim = eq.slim_pairs(eq.label_direct_pairs(relations, equiv, "MCU", "MCU"))
+    first = run_attach_manufacturer(slim, catalog, f"{scratch}/m1", 0, 10)
+    assert first == {"over_ceiling": 1}
+    back = tsv.read_named_tsv(spark, f"{scratch}/m1", types={"weight": schemas.I})
+    assert back.columns == ["part1", "part2", "weight", "isfff", "manu1"]
+    second = run_attach_manufacturer(back, catalog, f"{scratch}/m2", "part2", 10)
+    assert second == {"over_ceiling": 0}
+    assert tsv.read_named_tsv(spark, f"{scratch}/m2").columns[-1] == "manu2"
