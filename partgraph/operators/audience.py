@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partgraph.functions.keys import strict_key, user_identity
+from partgraph.functions.time import utc_date
 
 
 def searched_part() -> Column:
@@ -53,9 +54,8 @@ def unique_users_per_part_key(log: DataFrame) -> DataFrame:
 
 
 def unique_users_daily(log: DataFrame) -> DataFrame:
-    """(day, part_number, cnt) with day the calendar date of ``ts`` in the
-    session time zone (UTC in the recommended settings)."""
-    return log.groupBy(F.to_date("ts").alias("day"), searched_part().alias("part_number")).agg(
+    """(day, part_number, cnt) with day the UTC calendar date of ``ts``."""
+    return log.groupBy(utc_date("ts").alias("day"), searched_part().alias("part_number")).agg(
         F.count_distinct(user_identity()).alias("cnt")
     )
 

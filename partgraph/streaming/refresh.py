@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from partgraph.functions.time import utc_date
 from partgraph.operators.audience import searched_part
 from partgraph.session import shared_dir
 
@@ -54,7 +55,7 @@ def _write_partitions(df: DataFrame, path: str) -> None:
 
 def batch_dates(log: DataFrame) -> list[datetime.date]:
     """The batch dates present in the log, in order (one row per date)."""
-    rows = log.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()
+    rows = log.select(utc_date("received_at").alias("d")).distinct().orderBy("d").collect()
     return [r.d for r in rows if r.d is not None]
 
 
@@ -72,7 +73,7 @@ def stored_counts(spark: SparkSession, store: str) -> DataFrame:
 
 def _apply(spark: SparkSession, log: DataFrame, store: str, dates: Sequence[datetime.date]) -> None:
     start = min(dates)
-    rows = log.withColumn("batch_date", F.to_date("received_at")).filter(F.col("batch_date").isin(list(dates)))
+    rows = log.withColumn("batch_date", utc_date("received_at")).filter(F.col("batch_date").isin(list(dates)))
     pairs = rows.groupBy(
         searched_part().alias("part_number"),
         F.coalesce(F.col("ct_remote_address"), F.lit("")).alias("address"),

@@ -363,3 +363,20 @@ def test_attach_manufacturer_job_counts_heavy_rows(spark, relations, equiv, cata
     second = run_attach_manufacturer(back, catalog, f"{scratch}/m2", "part2", 10)
     assert second == {"over_ceiling": 0}
     assert tsv.read_named_tsv(spark, f"{scratch}/m2").columns[-1] == "manu2"
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from partgraph.functions.time import utc_date
+
+    df = spark.createDataFrame([(dt.datetime(2013, 1, 1, 23, 30, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        west = df.select(utc_date("ts").alias("d")).first().d
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        east = df.select(utc_date("ts").alias("d")).first().d
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert west == east == dt.date(2013, 1, 1)
