@@ -3,36 +3,55 @@
 A group of ``n`` members yields ``n(n-1)`` pairs, so one hub group can hold
 most of the output while its input is small; adaptive skew handling, which
 measures input bytes, does not see it coming. The expansion is therefore a
-salted self-join: each group is split into ``k`` buckets, chosen from its
-exact member count so that one bucket produces at most about
-``pairs_per_task`` rows; the left side is bucketed by a hash of the member,
-the right side is replicated once per bucket, and the join runs on
-(group, bucket). Ordinary groups get ``k = 1`` and are not replicated.
-Nothing is capped: every pair is produced exactly once.
+salted self-join on a grid: each group's members are hashed into ``s``
+buckets, chosen from its exact member count so that one cell of the
+``s x s`` grid produces at most about ``pairs_per_task`` rows
+(``s = ceil(n / sqrt(pairs_per_task))``). A member is copied once per
+column of its row on the left side and once per row of its column on the
+right side, and the join runs on (group, row, column); the pair (a, b) meets
+in exactly one cell, (bucket(a), bucket(b)). Each side is copied ``s``
+times, about ``2n^2 / sqrt(pairs_per_task)`` rows for a hub, a small
+fraction of its ``n^2`` pairs, and a task holds only ``n / s`` rows per
+side. Ordinary groups get ``s = 1`` and are not copied. Nothing is capped:
+every pair is produced exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_PAIRS_PER_TASK = 4_000_000
 
 
+def grid_side(n: Column, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> Column:
+    """Buckets per side of the grid of a group of ``n`` members: the least
+    ``s`` with ``(n / s)^2 <= pairs_per_task``, at least 1 and at most ``n``."""
+    side = F.ceil(n / F.lit(float(pairs_per_task) ** 0.5))
+    return F.least(n, F.greatest(F.lit(1), side)).cast("int")
+
+
 def group_sizes(members: DataFrame, group_cols: Sequence[str], pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
-    """Member count ``_n`` and bucket count ``_k`` of every group with two or more members."""
+    """Member count ``_n`` and grid side ``_s`` of every group with two or more members."""
     n = F.col("_n")
-    buckets = F.ceil(n * (n - 1) / F.lit(float(pairs_per_task)))
     return (
         members.groupBy(*group_cols)
         .agg(F.count("*").alias("_n"))
         .filter(n >= 2)
-        .withColumn("_k", F.least(n, F.greatest(F.lit(1), buckets)).cast("int"))
+        .withColumn("_s", grid_side(n, pairs_per_task))
     )
 
 
+def _bucket(member: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(member)), F.col("_s").cast("long")).cast("int")
+
+
+def _every_bucket() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
+
+
 def ordered_pairs_within_groups(
     members: DataFrame,
     group_cols: Sequence[str],
@@ -52,16 +71,18 @@ def ordered_pairs_within_groups(
         *group_cols,
         F.col(member_col).alias("a"),
         *[F.col(c).alias(f"a_{c}") for c in payload_cols],
-        F.pmod(F.xxhash64(F.col(member_col)), F.col("_k").cast("long")).cast("int").alias("_bucket"),
+        _bucket(member_col).alias("_row"),
+        _every_bucket().alias("_col"),
     )
     right = sized.select(
         *[F.col(c).alias(f"_r_{c}") for c in group_cols],
         F.col(member_col).alias("b"),
         *[F.col(c).alias(f"b_{c}") for c in payload_cols],
-        F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_r_bucket"),
+        _every_bucket().alias("_r_row"),
+        _bucket(member_col).alias("_r_col"),
     )
     condition = [F.col(c) == F.col(f"_r_{c}") for c in group_cols]
-    condition += [F.col("_bucket") == F.col("_r_bucket"), F.col("a") != F.col("b")]
+    condition += [F.col("_row") == F.col("_r_row"), F.col("_col") == F.col("_r_col"), F.col("a") != F.col("b")]
     joined = left.join(right, condition, "inner")
     return joined.select(
         *group_cols,

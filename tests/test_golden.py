@@ -380,3 +380,22 @@ def test_utc_date_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert west == east == dt.date(2013, 1, 1)
+
+
+def test_grid_expansion_matches_every_ordered_pair(spark):
+    from partgraph.operators.pairs import group_sizes, ordered_pairs_within_groups
+
+    members = [("hub", f"p{i}", i if i % 7 else None) for i in range(60)]
+    members += [("solo", "only", 1), ("two", "x", 1), ("two", "y", None)]
+    df = spark.createDataFrame(members, "g string, m string, w int")
+    expected = Counter(
+        (g, a, b, wa, wb)
+        for g, a, wa in members
+        for h, b, wb in members
+        if g == h and a != b
+    )
+    for budget in (1, 50, 400, 4_000_000):
+        got = ordered_pairs_within_groups(df, ["g"], "m", ["w"], pairs_per_task=budget)
+        assert rows(got.select("g", "a", "b", "a_w", "b_w")) == expected
+    sides = {r.g: (r._n, r._s) for r in group_sizes(df, ["g"], pairs_per_task=400).collect()}
+    assert sides == {"hub": (60, 3), "two": (2, 1)}
