@@ -109,6 +109,31 @@ def multi_source_parts(catalog: DataFrame) -> DataFrame:
     )
 
 
+def manufacturer_conflicts(catalog: DataFrame) -> DataFrame:
+    """Strict keys whose catalogue spellings do not all name the same manufacturers.
+
+    With ``spellings`` S, ``manufacturers`` M and distinct (spelling,
+    manufacturer) ``combinations`` C of one strict key, every spelling names
+    the same manufacturers exactly when C = S * M, so a key conflicts when
+    S >= 2 and C < S * M. Verbatim and strict-key manufacturer lookups give
+    such keys different manufacturers. Only counts are aggregated, so a key
+    with very many rows is still combined partially on every task.
+    """
+    triples = catalog.select(
+        strict_key("part_number").alias("part_key"), "part_number", "manufacturer"
+    ).distinct()
+    spellings, manufacturers, combinations = F.col("spellings"), F.col("manufacturers"), F.col("combinations")
+    return (
+        triples.groupBy("part_key")
+        .agg(
+            F.count_distinct("part_number").alias("spellings"),
+            F.count_distinct("manufacturer").alias("manufacturers"),
+            F.count("*").alias("combinations"),
+        )
+        .filter((spellings >= 2) & (combinations < spellings * manufacturers))
+    )
+
+
 def key_mismatches(catalog: DataFrame) -> DataFrame:
     """Distinct cleaned part numbers that differ from their strict key."""
     parts = catalog.select("part_number").distinct()

@@ -46,6 +46,11 @@ def catalog_key_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.key_mismatches(extract_catalog(spark, tables_dir))
 
 
+def catalog_manufacturer_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict part keys whose catalogue spellings name different manufacturers."""
+    return cat.manufacturer_conflicts(extract_catalog(spark, tables_dir))
+
+
 def run_extract_catalog(lines: DataFrame, header: str, output: str, quarantine: str | None = None) -> None:
     """Write the clean catalogue as bzip2 named-field TSV (header in the
     ``_header`` side-car), short lines to ``quarantine`` if given."""
@@ -79,6 +84,19 @@ SELECT part_number, count(DISTINCT manufacturer) AS manufacturers FROM catalog
 GROUP BY part_number HAVING count(DISTINCT manufacturer) >= 2
 """
 
+CATALOG_MANUFACTURER_CONFLICTS_SQL = f"""
+WITH {CATALOG_CTE.strip()},
+triples AS (
+  SELECT DISTINCT upper(regexp_replace(part_number, '[^A-Za-z0-9]', '', 'g')) AS part_key, part_number, manufacturer
+  FROM catalog
+)
+SELECT part_key, count(DISTINCT part_number) AS spellings, count(DISTINCT manufacturer) AS manufacturers,
+       count(*) AS combinations
+FROM triples GROUP BY part_key
+HAVING count(DISTINCT part_number) >= 2
+   AND count(*) < count(DISTINCT part_number) * count(DISTINCT manufacturer)
+"""
+
 CATALOG_KEY_MISMATCHES_SQL = f"""
 WITH {CATALOG_CTE.strip()}
 SELECT DISTINCT part_number, upper(regexp_replace(part_number, '[^A-Za-z0-9]', '', 'g')) AS part_key

@@ -399,3 +399,28 @@ def test_grid_expansion_matches_every_ordered_pair(spark):
         assert rows(got.select("g", "a", "b", "a_w", "b_w")) == expected
     sides = {r.g: (r._n, r._s) for r in group_sizes(df, ["g"], pairs_per_task=400).collect()}
     assert sides == {"hub": (60, 3), "two": (2, 1)}
+
+
+def test_manufacturer_conflicts(spark):
+    catalog_rows = spark.createDataFrame(
+        [
+            ("AB-1", "Acme"), ("AB1", "Acme"), ("AB1", "Acme"),  # two spellings, same maker: no conflict
+            ("CD/2", "Acme"), ("CD2", "Bolt"),  # each spelling names another maker
+            ("EF3", "Acme"), ("EF-3", "Acme"), ("EF-3", "#####"),  # one spelling names one more
+            ("GH4", "Acme"), ("GH4", "Bolt"),  # one spelling, two makers: no conflict
+        ],
+        "part_number string, manufacturer string",
+    )
+    got = cat.manufacturer_conflicts(catalog_rows)
+    assert rows(got) == Counter([("CD2", 2, 2, 2), ("EF3", 2, 2, 3)])
+
+
+def test_bridge_expansion_plan(spark):
+    edges = spark.createDataFrame(
+        [(f"p{i}", "hub", 1) for i in range(30)] + [("a", "r", 1), ("b", "r", 2), ("b", "r", 3), ("c", "lone", 1)],
+        "part1 string, part2 string, weight int",
+    )
+    got = br.bridge_expansion_plan(edges, pairs_per_task=100)
+    assert rows(got) == Counter([("hub", 30, 870, 3, 9), ("r", 2, 2, 1, 1)])
+    plain = br.bridge_expansion_plan(edges)
+    assert rows(plain.select("bridge", "cells")) == Counter([("hub", 1), ("r", 1)])
