@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from partgraph.functions.keys import strict_key
+from partgraph.operators import audience as audience_ops
 from partgraph.operators import bridges as br
 from partgraph.operators import catalog as cat
 from partgraph.operators import equivalence as eq
@@ -152,3 +153,53 @@ def test_components_converge_on_long_chains(spark):
     got = {r.part_key: r.component for r in equivalence.build_equivalence_components(equiv).collect()}
     assert {k: v for k, v in got.items() if k.startswith("K")} == {k: "K000" for k in names}
     assert {got["Z1"], got["Z2"], got["Z3"]} == {"Z1"}
+
+
+def _union_find_components(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {node: find(node) for node in list(parent)}
+
+
+def test_components_with_a_hub_holding_a_third_of_the_edges(spark):
+    import random
+
+    rng = random.Random(11)
+    others = [f"N{i:04d}" for i in range(600)]
+    edges = [("HUB", n) for n in others[:300]]
+    edges += [(rng.choice(others[300:]), rng.choice(others[300:])) for _ in range(500)]
+    edges += [(others[299], others[300]), ("HUB", "HUB")]
+    equiv = spark.createDataFrame(edges, "part1 string, part2 string")
+    got = {r.part_key: r.component for r in equivalence.build_equivalence_components(equiv).collect()}
+    assert got == _union_find_components(edges)
+
+
+def test_searcher_counts_with_one_hot_part(spark):
+    import random
+
+    rng = random.Random(5)
+    searches = [("HOT", "MCU", f"10.0.0.{rng.randrange(40)}", rng.choice(["a", "b", None])) for _ in range(400)]
+    searches += [
+        (f"P{rng.randrange(50)}", "MCU", f"10.0.1.{rng.randrange(30)}", rng.choice(["a", None])) for _ in range(800)
+    ]
+    log = spark.createDataFrame(searches, "part_number string, category string, ct_remote_address string, ct_user_agent string")
+    got = {r.part_number: r.cnt for r in audience_ops.unique_users_per_part(log, "MCU").collect()}
+    users = {}
+    for part, _, address, agent in searches:
+        users.setdefault(part, set()).add((address, agent))
+    assert got == {part: len(seen) for part, seen in users.items()}
+    plan = audience_ops.unique_users_per_part(log, "MCU")._jdf.queryExecution().executedPlan().toString()
+    first_exchange = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line][-1]
+    # The first shuffle spreads the hot part over tasks by (part, searcher).
+    assert "ct_remote_address" in first_exchange and "ct_user_agent" in first_exchange
