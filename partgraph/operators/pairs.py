@@ -33,12 +33,21 @@ def grid_side(n: Column, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> Column
     return F.least(n, F.greatest(F.lit(1), side)).cast("int")
 
 
-def group_sizes(members: DataFrame, group_cols: Sequence[str], pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
-    """Member count ``_n`` and grid side ``_s`` of every group with two or more members."""
+def group_sizes(
+    members: DataFrame,
+    group_cols: Sequence[str],
+    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+    row_count: Column | None = None,
+) -> DataFrame:
+    """Member count ``_n`` and grid side ``_s`` of every group with two or more members.
+
+    ``row_count`` is an aggregate equal to the number of rows, by default
+    ``count(*)``; see :func:`ordered_pairs_within_groups`.
+    """
     n = F.col("_n")
     return (
         members.groupBy(*group_cols)
-        .agg(F.count("*").alias("_n"))
+        .agg((F.count("*") if row_count is None else row_count).alias("_n"))
         .filter(n >= 2)
         .withColumn("_s", grid_side(n, pairs_per_task))
     )
@@ -58,15 +67,25 @@ def ordered_pairs_within_groups(
     member_col: str,
     payload_cols: Sequence[str] = (),
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+    row_count: Column | None = None,
 ) -> DataFrame:
     """One row per group and ordered pair (a, b) of its members with a != b.
 
     ``members`` must hold one row per (group, member). Output columns: the
     group columns, ``a`` and ``b``, and each payload column twice, prefixed
     ``a_`` and ``b_``.
+
+    The group sizes are a second aggregation of ``members``. When
+    ``members`` is itself an aggregate, a plain ``count(*)`` lets the
+    optimizer drop columns that only the payload needs, and the sizes then
+    rescan and reshuffle the input; a ``row_count`` that reads such a column
+    keeps both branches alike, so Spark computes ``members`` once.
     """
     group_cols = list(group_cols)
-    sized = members.join(group_sizes(members, group_cols, pairs_per_task), group_cols)
+    # A NULL member pairs with nothing (a != b is never true for it); dropping
+    # it here gives both branches the same null filter as the pair condition.
+    members = members.filter(F.col(member_col).isNotNull())
+    sized = members.join(group_sizes(members, group_cols, pairs_per_task, row_count), group_cols)
     left = sized.select(
         *group_cols,
         F.col(member_col).alias("a"),
