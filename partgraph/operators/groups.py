@@ -12,13 +12,15 @@ is spread over many tasks rather than expanded by one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partgraph.functions.keys import MEMBER_SEPARATOR, first_token, odd_tokens, split_fields, strict_key
 from partgraph.operators.pairs import DEFAULT_PAIRS_PER_TASK, ordered_pairs_within_groups
 
 DEFAULT_IN_ROW_LIMIT = 2000
+# Copies of one large line expanded together; see _pairs_by_join.
+COPIES_PER_CHUNK = 16
 
 
 def parse_group_lines(groups: DataFrame) -> DataFrame:
@@ -56,21 +58,33 @@ def _pairs_in_row(keyed: DataFrame) -> DataFrame:
     return keyed.select(F.explode(pairs).alias("_p"), "group_id").select("_p.part1", "_p.part2", "group_id")
 
 
-def _pairs_by_join(keyed: DataFrame, pairs_per_task: int) -> DataFrame:
-    # A line is identified by its group id, two independent hashes of its
-    # member list and its copy number among identical lines. Copies are
-    # interchangeable, so numbering them in any order gives the same result,
-    # and a re-run task computes the same identities.
-    copy = Window.partitionBy("group_id", "_h1", "_h2").orderBy("group_id")
-    lines = (
-        keyed.withColumn("_h1", F.xxhash64("members"))
-        .withColumn("_h2", F.hash("members"))
-        .withColumn("_copy", F.row_number().over(copy))
+def _pairs_by_join(keyed: DataFrame, pairs_per_task: int, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    # Identical lines expand to identical pairs. Copies are counted by a
+    # partially aggregated count, so many copies of one line never gather in
+    # one task; each distinct line is then expanded once per chunk of up to
+    # ``copies_per_chunk`` copies, with a cell budget shrunk by the same
+    # factor, and every pair is repeated once per copy of its chunk, so no
+    # task emits more than about ``pairs_per_task`` rows. A line is known by
+    # its group id and two independent hashes of its member list, which keeps
+    # the long list out of the join keys.
+    lines = keyed.groupBy("group_id", "members").agg(
+        F.count("*").alias("_n_copies"), F.first("keys").alias("keys")
     )
-    line_cols = ["group_id", "_h1", "_h2", "_copy"]
-    members = lines.select(*line_cols, F.explode("keys").alias("key"))
-    pairs = ordered_pairs_within_groups(members, line_cols, "key", pairs_per_task=pairs_per_task)
-    return pairs.select(F.col("a").alias("part1"), F.col("b").alias("part2"), "group_id")
+    chunk = F.col("_chunk").cast("long")
+    chunks = lines.select(
+        "group_id",
+        F.xxhash64("members").alias("_h1"),
+        F.hash("members").alias("_h2"),
+        "keys",
+        "_n_copies",
+        F.explode(F.sequence(F.lit(0), ((F.col("_n_copies") - 1) / copies_per_chunk).cast("int"))).alias("_chunk"),
+    ).withColumn("_copies", F.least(F.lit(copies_per_chunk).cast("long"), F.col("_n_copies") - chunk * copies_per_chunk))
+    line_cols = ["group_id", "_h1", "_h2", "_chunk", "_copies"]
+    members = chunks.select(*line_cols, F.explode("keys").alias("key"))
+    budget = max(1, pairs_per_task // copies_per_chunk)
+    pairs = ordered_pairs_within_groups(members, line_cols, "key", pairs_per_task=budget)
+    repeated = pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    return repeated.select(F.col("a").alias("part1"), F.col("b").alias("part2"), "group_id")
 
 
 def expand_groups(
