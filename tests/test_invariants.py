@@ -203,3 +203,9 @@ def test_searcher_counts_with_one_hot_part(spark):
     first_exchange = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line][-1]
     # The first shuffle spreads the hot part over tasks by (part, searcher).
     assert "ct_remote_address" in first_exchange and "ct_user_agent" in first_exchange
+
+
+def test_all_categories_bridge_report_restricts_to_one_category(spark, sf001):
+    every = bridge.bridge_pair_report_all_categories(spark, sf001)
+    one = every.filter(F.col("category") == DEFAULT_CATEGORY).drop("category")
+    assert rows(one) == rows(bridge.bridge_pair_report(spark, sf001))
