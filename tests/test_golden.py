@@ -437,3 +437,20 @@ def test_bridge_expansion_plan(spark):
     assert rows(got) == Counter([("hub", 30, 870, 3, 9), ("r", 2, 2, 1, 1)])
     plain = br.bridge_expansion_plan(edges)
     assert rows(plain.select("bridge", "cells")) == Counter([("hub", 1), ("r", 1)])
+
+
+def test_class_manufacturers(spark):
+    from partgraph.plans.equivalence import build_class_manufacturers, build_equivalence_components
+
+    equiv = spark.createDataFrame([("A-1", "B2"), ("B2", "C3"), ("D4", "E5")], schemas.EQUIV_PAIRS)
+    catalog_rows = spark.createDataFrame(
+        [
+            ("A1", "Acme"), ("a-1", "Acme"), ("B2", "Acme"), ("C3", "Bolt"),  # class A1: two makers
+            ("D4", "Acme"), ("E5", "#####"),  # class D4: the blank maker is not a source
+            ("Z9", "Bolt"),  # in no class
+        ],
+        "part_number string, manufacturer string",
+    )
+    components = build_equivalence_components(equiv)
+    got = build_class_manufacturers(catalog_rows, components)
+    assert rows(got) == Counter([("A1", "Acme", 2, 2, 3), ("A1", "Bolt", 1, 2, 3), ("D4", "Acme", 1, 1, 2)])
