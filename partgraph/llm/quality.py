@@ -21,7 +21,7 @@ from partgraph.sources.tables import read_table
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
-RULE_NAMES = ("too_few_words", "repeated_passages", "symbols", "repeated_lines", "word_length", "capitals")
+RULE_NAMES = ("too_few_words", "repeated_passages", "symbols", "repeated_lines", "word_length")
 
 
 def _rules() -> dict[str, Column]:
@@ -33,7 +33,6 @@ def _rules() -> dict[str, Column]:
         "symbols": 10 * F.col("n_symbols") > n_words,
         "repeated_lines": 100 * F.col("n_dup_lines") > 30 * F.col("n_lines"),
         "word_length": (word_chars < 2 * n_words) | (word_chars > 40 * n_words),
-        "capitals": 2 * F.col("n_capitals") > word_chars,
     }
 
 
@@ -42,7 +41,7 @@ BASE_RULES = ("too_few_words", "repeated_passages")
 # A version is never edited once ledgers or reports refer to it.
 POLICIES = {
     1: BASE_RULES,
-    2: (*BASE_RULES, "symbols", "repeated_lines", "word_length", "capitals"),
+    2: (*BASE_RULES, "symbols", "repeated_lines", "word_length"),
 }
 CURRENT_POLICY = 2
 
@@ -58,15 +57,16 @@ def _neighbours(values: Column, combine) -> Column:
     return F.zip_with(F.slice(values, F.lit(1), rest), F.slice(values, F.lit(2), rest), combine)
 
 
-def _repeated_words(windows: Column) -> Column:
-    """How many words stand in windows that occur twice or more, given the
-    sorted (window, place) pairs: each such place covers as many new words as
-    lie before the next one, a whole window at most."""
-    places = F.sort_array(F.array_distinct(F.flatten(_neighbours(
-        windows,
-        lambda a, b: F.when(a["window"] == b["window"], F.array(a["place"], b["place"]))
-        .otherwise(F.array().cast("array<int>")),
+def _repeated_places(windows: Column) -> Column:
+    """Where windows stand that occur twice or more, given sorted (window, place)."""
+    return F.sort_array(F.array_distinct(F.flatten(_neighbours(
+        windows, lambda a, b: F.when(a["window"] == b["window"], F.array(a["place"], b["place"])).otherwise(F.array().cast("array<int>"))
     ))))
+
+
+def _covered_words(places: Column) -> Column:
+    """How many words windows at these places cover: each adds as many as lie
+    before the next one, a whole window at most."""
     steps = _neighbours(places, lambda a, b: F.least(b - a, F.lit(WINDOW)))
     return F.coalesce(F.aggregate(steps, F.lit(WINDOW), lambda total, step: total + step), F.lit(0))
 
@@ -81,9 +81,8 @@ def _measured(frame: DataFrame) -> DataFrame:
         words(text).alias("_words"),
         F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(NOT_ASCII_SPACE))).alias("_lines"),
         count_matches(text, f"[{SYMBOLS}]+").alias("n_symbols"),
-        count_matches(text, "[A-Z]+").alias("n_capitals"),
     )
-    counts = [F.col("n_symbols"), F.col("n_capitals")]
+    counts = [F.col("n_symbols")]
     hashed = split.select(
         *kept, *counts,
         F.transform("_words", lambda word: F.xxhash64(word)).alias("_hashes"),
@@ -102,11 +101,11 @@ def _measured(frame: DataFrame) -> DataFrame:
         F.size(F.array_distinct("_windows")) < F.size("_windows"),
         F.sort_array(F.transform("_windows", lambda window, place: F.struct(window.alias("window"), place.alias("place")))),
     ))
-    measured = computed_once(ordered, _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"))
-    return measured.drop("_windows")
+    placed = computed_once(ordered, _repeated_places(F.col("_windows")).alias("_places")).drop("_windows")
+    return computed_once(placed, _covered_words(F.col("_places")).cast("long").alias("n_repeat_words")).drop("_places")
 
 
-MEASUREMENTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+MEASUREMENTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
 def _failures() -> Column:
@@ -159,5 +158,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"),
         passes(F.col("failures")).alias("kept"),
-        "n_lines", "n_capitals", "failures",
+        "n_lines", "failures",
     )
