@@ -44,8 +44,8 @@ def _group_lines(spark: SparkSession, path: str, parquet: bool) -> DataFrame:
         return spark.read.schema(schemas.EQUIV_GROUPS).parquet(path)
     lines = tsv.read_lines(spark, path)
     return lines.select(
-        F.regexp_extract("value", f"^{_SPACE}*([^ \\t\\n\\x0B\\f\\r]+)", 1).alias("group_id"),
-        F.regexp_extract("value", f"^{_SPACE}*[^ \\t\\n\\x0B\\f\\r]+(.*)$", 1).alias("members"),
+        F.regexp_extract("value", f"(?s)^{_SPACE}*([^ \\t\\n\\x0B\\f\\r]+)", 1).alias("group_id"),
+        F.regexp_extract("value", f"(?s)^{_SPACE}*[^ \\t\\n\\x0B\\f\\r]+(.*)$", 1).alias("members"),
     )
 
 

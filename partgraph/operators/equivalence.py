@@ -58,9 +58,11 @@ def flag_known_pairs(
 ) -> DataFrame:
     """Add ``flag_col`` = 'Y' when (left, right) is a known pair, else 'N'.
 
-    ``known`` must hold distinct (part1, part2) rows; one output row per input row.
+    ``known`` must hold distinct (part1, part2) rows; one output row per input
+    row. It gets an exchange of its own: reusing the one that made it distinct
+    would keep adaptive execution from splitting a hot pair of ``pairs``.
     """
-    marked = known.select(
+    marked = known.hint("rebalance").select(
         F.col("part1").alias("_k1"), F.col("part2").alias("_k2"), F.lit(True).alias("_hit")
     )
     joined = pairs.join(

@@ -4,10 +4,8 @@ A group line holds a group id and a member list: the first run of
 non-white-space characters, split on BEL, alternating a tag and a part
 spelling. Each line stands alone, even when its group id repeats.
 
-Expansion runs inside the row for ordinary lines (a narrow ``explode`` of
-the line's pairs, no shuffle). Lines with more distinct members than
-``in_row_limit`` take the size-aware self-join instead, so one huge group
-is spread over many tasks rather than expanded by one.
+Expansion is a self-join of the members that knows each line's size, so one
+huge group is spread over many tasks rather than expanded by one.
 """
 
 from __future__ import annotations
@@ -18,8 +16,7 @@ from pyspark.sql import functions as F
 from partgraph.functions.keys import MEMBER_SEPARATOR, first_token, odd_tokens, split_fields, strict_key
 from partgraph.operators.pairs import DEFAULT_PAIRS_PER_TASK, ordered_pairs_within_groups
 
-DEFAULT_IN_ROW_LIMIT = 2000
-# Copies of one large line expanded together; see _pairs_by_join.
+# Copies of one line expanded together; see _pairs_by_join.
 COPIES_PER_CHUNK = 16
 
 
@@ -44,20 +41,6 @@ def malformed_group_lines(groups: DataFrame) -> DataFrame:
     return parse_group_lines(groups).filter(F.col("malformed")).select("group_id", "members")
 
 
-def _pairs_in_row(keyed: DataFrame) -> DataFrame:
-    keys = F.col("keys")
-    pairs = F.flatten(
-        F.transform(
-            keys,
-            lambda a: F.transform(
-                F.filter(keys, lambda b: b != a),
-                lambda b: F.struct(a.alias("part1"), b.alias("part2")),
-            ),
-        )
-    )
-    return keyed.select(F.explode(pairs).alias("_p"), "group_id").select("_p.part1", "_p.part2", "group_id")
-
-
 def _pairs_by_join(keyed: DataFrame, pairs_per_task: int, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     # Identical lines expand to identical pairs. Copies are counted by a
     # partially aggregated count, so many copies of one line never gather in
@@ -65,21 +48,20 @@ def _pairs_by_join(keyed: DataFrame, pairs_per_task: int, copies_per_chunk: int
     # ``copies_per_chunk`` copies, with a cell budget shrunk by the same
     # factor, and every pair is repeated once per copy of its chunk, so no
     # task emits more than about ``pairs_per_task`` rows. A line is known by
-    # its group id and two independent hashes of its member list, which keeps
-    # the long list out of the join keys.
+    # its group id and a digest of its member list, which keeps the long list
+    # out of the join keys.
     lines = keyed.groupBy("group_id", "members").agg(
         F.count("*").alias("_n_copies"), F.first("keys").alias("keys")
     )
     chunk = F.col("_chunk").cast("long")
     chunks = lines.select(
         "group_id",
-        F.xxhash64("members").alias("_h1"),
-        F.hash("members").alias("_h2"),
+        F.sha2("members", 256).alias("_digest"),
         "keys",
         "_n_copies",
         F.explode(F.sequence(F.lit(0), ((F.col("_n_copies") - 1) / copies_per_chunk).cast("int"))).alias("_chunk"),
     ).withColumn("_copies", F.least(F.lit(copies_per_chunk).cast("long"), F.col("_n_copies") - chunk * copies_per_chunk))
-    line_cols = ["group_id", "_h1", "_h2", "_chunk", "_copies"]
+    line_cols = ["group_id", "_digest", "_chunk", "_copies"]
     members = chunks.select(*line_cols, F.explode("keys").alias("key"))
     budget = max(1, pairs_per_task // copies_per_chunk)
     pairs = ordered_pairs_within_groups(members, line_cols, "key", pairs_per_task=budget)
@@ -87,17 +69,9 @@ def _pairs_by_join(keyed: DataFrame, pairs_per_task: int, copies_per_chunk: int
     return repeated.select(F.col("a").alias("part1"), F.col("b").alias("part2"), "group_id")
 
 
-def expand_groups(
-    groups: DataFrame,
-    in_row_limit: int = DEFAULT_IN_ROW_LIMIT,
-    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-) -> DataFrame:
+def expand_groups(groups: DataFrame, pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """One row per well-formed line and ordered pair of its distinct keys."""
-    keyed = group_keys(groups)
-    size = F.size("keys")
-    small = _pairs_in_row(keyed.filter(size <= in_row_limit))
-    large = _pairs_by_join(keyed.filter(size > in_row_limit), pairs_per_task)
-    return small.unionByName(large)
+    return _pairs_by_join(group_keys(groups), pairs_per_task)
 
 
 def group_members(groups: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ apply to every plan built on these frames.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from partgraph import schemas
 
@@ -34,6 +36,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """A stored Parquet table, or None if nothing was stored under the path yet."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "part_relations")
 

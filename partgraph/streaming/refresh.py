@@ -1,21 +1,19 @@
-"""Batch-by-batch refresh of a stored table of distinct-searcher counts.
+"""Batch-by-batch refresh of stored distinct-searcher counts.
 
 Search records are grouped into batches by the calendar date of
-``received_at`` and applied in date order. The store keeps three folders:
-
-* ``pairs`` (partitioned by ``batch_date``): the (part_number, address,
-  agent) pairs first seen in that batch;
-* ``counts`` (partitioned by ``batch_date``): the new count of every part
-  the batch changed;
-* ``commits`` (not partitioned): one marker row per applied batch, appended last.
-
-Applying batch ``d`` only compares its pairs with the pairs of earlier
-batches and replaces its own partitions, so applying a batch twice changes
-nothing, and a stopped refresh resumes from the first batch without a
-commit marker. Several pending batches are applied in one Spark job: a
-pair's batch is the first pending date it occurs on, and counts are running
-sums over the pending dates, which is exactly what applying them one by one
-gives. The current table is the largest count per part (counts only grow).
+``received_at``. The store keeps two folders:
+
+* ``pairs`` (partitioned by ``batch_date``): the distinct (part_number,
+  address, agent) of all applied batches, each under one date only, so that a
+  part's count is its number of stored pairs;
+* ``commits`` (not partitioned): a marker for each applied batch with the
+  number of records it had then, appended last.
+
+Applying a batch leaves out the pairs stored under other dates and replaces its
+own partition, so applying it twice changes nothing, and batches may come in
+any order. A batch is pending while the log has another number of records for
+its date than its last marker: a stopped refresh resumes there, and records
+that reach an applied date later are picked up.
 """
 
 from __future__ import annotations
@@ -23,24 +21,17 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from partgraph.functions.time import utc_date
 from partgraph.operators.audience import searched_part
 from partgraph.session import shared_dir
+from partgraph.sources.tables import read_if_exists
 
 PAIR_KEYS = ["part_number", "address", "agent"]
 
 
-def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _write_partitions(df: DataFrame, path: str) -> None:
     # Rebalance lets adaptive execution size the files of each date: small
     # dates share a task, a large date is split over several.
@@ -53,66 +44,50 @@ def _write_partitions(df: DataFrame, path: str) -> None:
     )
 
 
+def _batch_sizes(log: DataFrame) -> dict[datetime.date, int]:
+    """Records per batch date: one row for each day of the log."""
+    sizes = log.groupBy(utc_date("received_at").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    return {r.d: r.n for r in sizes.collect() if r.d is not None}
+
+
 def batch_dates(log: DataFrame) -> list[datetime.date]:
     """The batch dates present in the log, in order (one row per date)."""
-    rows = log.select(utc_date("received_at").alias("d")).distinct().orderBy("d").collect()
-    return [r.d for r in rows if r.d is not None]
+    return sorted(_batch_sizes(log))
 
 
-def committed_dates(spark: SparkSession, store: str) -> list[datetime.date]:
-    commits = _read_store(spark, f"{store}/commits")
+def _committed_sizes(spark: SparkSession, store: str) -> dict[datetime.date, int]:
+    commits = read_if_exists(spark, f"{store}/commits")
     if commits is None:
-        return []
-    return sorted(r.batch_date for r in commits.select("batch_date").distinct().collect())
+        return {}
+    latest = commits.groupBy("batch_date").agg(F.max_by("records", "applied_at").alias("records"))
+    return {r.batch_date: r.records for r in latest.collect()}
+
+
+def committed_dates(spark: SparkSession, store: str) -> list[datetime.date]:
+    return sorted(_committed_sizes(spark, store))
 
 
 def stored_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The current stored table: (part_number, cnt)."""
-    return spark.read.parquet(f"{store}/counts").groupBy("part_number").agg(F.max("cnt").alias("cnt"))
+    """The current counts: (part_number, cnt)."""
+    return spark.read.parquet(f"{store}/pairs").groupBy("part_number").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _apply(spark: SparkSession, log: DataFrame, store: str, dates: Sequence[datetime.date]) -> None:
-    start = min(dates)
-    rows = log.withColumn("batch_date", utc_date("received_at")).filter(F.col("batch_date").isin(list(dates)))
+def _apply(spark: SparkSession, log: DataFrame, store: str, sizes: dict[datetime.date, int]) -> None:
+    dates = sorted(sizes)
+    rows = log.withColumn("batch_date", utc_date("received_at")).filter(F.col("batch_date").isin(dates))
     pairs = rows.groupBy(
         searched_part().alias("part_number"),
         F.coalesce(F.col("ct_remote_address"), F.lit("")).alias("address"),
         F.coalesce(F.col("ct_user_agent"), F.lit("")).alias("agent"),
     ).agg(F.min("batch_date").alias("batch_date"))
-    earlier = _read_store(spark, f"{store}/pairs")
-    if earlier is not None:
-        seen = earlier.filter(F.col("batch_date") < F.lit(start)).select(*PAIR_KEYS)
-        pairs = pairs.join(seen, PAIR_KEYS, "left_anti")
-    new_pairs = pairs.checkpoint(eager=True)
-
-    running = Window.partitionBy("part_number").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
-    delta = (
-        new_pairs.groupBy("part_number", "batch_date")
-        .agg(F.count("*").alias("_new"))
-        .withColumn("_added", F.sum("_new").over(running))
-    )
-    previous = _read_store(spark, f"{store}/counts")
-    if previous is not None:
-        before = (
-            previous.filter(F.col("batch_date") < F.lit(start))
-            .groupBy("part_number")
-            .agg(F.max("cnt").alias("_before"))
-        )
-        delta = delta.join(before, "part_number", "left")
-    else:
-        delta = delta.withColumn("_before", F.lit(0).cast("long"))
-    counts = delta.select(
-        "part_number",
-        (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_added")).cast("long").alias("cnt"),
-        "batch_date",
-    ).checkpoint(eager=True)
-
-    _write_partitions(new_pairs, f"{store}/pairs")
-    _write_partitions(counts, f"{store}/counts")
-    marks = spark.createDataFrame([(d,) for d in dates], "batch_date date").withColumn(
-        "applied_at", F.current_timestamp()
-    )
-    marks.coalesce(1).write.mode("append").parquet(f"{store}/commits")
+    stored = read_if_exists(spark, f"{store}/pairs")
+    if stored is not None:
+        others = stored.filter(~F.col("batch_date").isin(dates)).select(*PAIR_KEYS)
+        pairs = pairs.join(others, PAIR_KEYS, "left_anti")
+    # Partitions are replaced while the plan reads the folder they lie in.
+    _write_partitions(pairs.checkpoint(eager=True), f"{store}/pairs")
+    marks = spark.createDataFrame(sorted(sizes.items()), "batch_date date, records long")
+    marks.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{store}/commits")
 
 
 def refresh_unique_users(
@@ -122,16 +97,16 @@ def refresh_unique_users(
     dates: Sequence[datetime.date] | None = None,
     batches_per_job: int | None = None,
 ) -> list[datetime.date]:
-    """Apply the given batch dates (default: every date of the log without a
-    commit marker) in date order, ``batches_per_job`` dates per Spark job (all
-    pending dates at once by default); each job commits before the next
-    starts. Returns the dates applied."""
+    """Apply the given batch dates (default: all pending ones) in date order,
+    ``batches_per_job`` dates per Spark job (all at once by default); each job
+    commits before the next starts. Returns the dates applied."""
     shared_dir(spark)
+    sizes = _batch_sizes(log)
     if dates is None:
-        done = set(committed_dates(spark, store))
-        dates = [d for d in batch_dates(log) if d not in done]
+        done = _committed_sizes(spark, store)
+        dates = [d for d, size in sizes.items() if done.get(d) != size]
     dates = sorted(dates)
     step = batches_per_job or max(len(dates), 1)
     for i in range(0, len(dates), step):
-        _apply(spark, log, store, dates[i : i + step])
+        _apply(spark, log, store, {d: sizes.get(d, 0) for d in dates[i : i + step]})
     return dates

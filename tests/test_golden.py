@@ -5,6 +5,7 @@ Part numbers, manufacturers and searchers below are made up for the tests.
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -17,6 +18,7 @@ from partgraph.operators import bridges as br
 from partgraph.operators import catalog as cat
 from partgraph.operators import equivalence as eq
 from partgraph.operators import groups as gr
+from partgraph.operators.components import connected_components
 from partgraph.operators.lines import line_offsets
 from partgraph.plans.bridge import run_bridge_pair_report
 from partgraph.plans.direct import build_direct_pair_report, run_direct_pair_report, run_label_direct_pairs
@@ -206,14 +208,13 @@ def test_expand_groups_malformed_and_repeated_lines(spark):
     assert metrics == {"lines_read": 6, "malformed_lines": 3, "groups_processed": 3, "pairs": 6}
 
 
-def test_expand_groups_large_lines_take_the_join(spark):
+def test_expand_groups_does_not_depend_on_the_pairs_per_task(spark):
     bel = "\x07"
     members = bel.join(t for i in range(30) for t in ("tag", f"p{i}"))
     groups = spark.createDataFrame([("big", members), ("big", members)], schemas.EQUIV_GROUPS)
-    in_row = rows(gr.expand_groups(groups))
-    by_join = rows(gr.expand_groups(groups, in_row_limit=5, pairs_per_task=7))
-    assert in_row == by_join
-    assert sum(in_row.values()) == 2 * 30 * 29
+    whole = rows(gr.expand_groups(groups))
+    assert whole == rows(gr.expand_groups(groups, pairs_per_task=7))
+    assert sum(whole.values()) == 2 * 30 * 29
 
 
 def test_many_copies_of_a_large_line_are_expanded_in_chunks(spark):
@@ -222,11 +223,10 @@ def test_many_copies_of_a_large_line_are_expanded_in_chunks(spark):
     other = bel.join(t for i in range(25) for t in ("tag", f"q-{i % 20}"))
     lines = [("big", big)] * 40 + [("big", other), ("o", other), ("o", other), ("small", bel.join(["t", "x", "t", "y"]))]
     groups = spark.createDataFrame(lines, schemas.EQUIV_GROUPS)
-    in_row = rows(gr.expand_groups(groups))
-    by_join = rows(gr.expand_groups(groups, in_row_limit=5, pairs_per_task=7))
-    assert in_row == by_join
-    assert sum(in_row.values()) == 40 * 30 * 29 + 3 * 20 * 19 + 2
-    assert in_row[("P0", "P1", "big")] == 40
+    whole = rows(gr.expand_groups(groups))
+    assert whole == rows(gr.expand_groups(groups, pairs_per_task=7))
+    assert sum(whole.values()) == 40 * 30 * 29 + 3 * 20 * 19 + 2
+    assert whole[("P0", "P1", "big")] == 40
 
 
 def test_line_offsets(spark):
@@ -286,13 +286,38 @@ def test_short_lines_and_trailing_empty_fields(spark):
     assert short == {("part-r-00000.gz", 2, 3), ("part-r-00001.gz", 2, 1)}
 
 
-def test_weight_that_is_not_an_integer_is_dropped_by_the_ceiling(spark, scratch):
+def test_weight_that_is_not_an_integer_fails_the_read_unless_dropped(spark, scratch):
     path = f"{scratch}/rel"
-    spark.createDataFrame([("a\tb\t3:4\tMCU\tMCU",), ("a\tb\t7\tMCU\tMCU",)], "value string").write.text(path)
-    relations = tsv.read_tsv(spark, path, schemas.RELATIONS)
-    assert sorted(r.weight for r in relations.collect() if r.weight is not None) == [7]
-    kept = eq.weight_ceiling(relations, 10)
-    assert kept.count() == 1
+    lines = [("a\tb\t3:4\tMCU\tMCU",), ("a\tb\t7\tMCU\tMCU",), ("a\tb\t\tMCU\tMCU",)]
+    spark.createDataFrame(lines, "value string").write.text(path)
+    with pytest.raises(Exception, match="weight isn't of type int: 3:4"):
+        tsv.read_tsv(spark, path, schemas.RELATIONS).collect()
+    kept = tsv.read_tsv(spark, path, schemas.RELATIONS, on_malformed="drop")
+    assert rows(kept.select("weight")) == Counter([(7,), (None,)])
+
+
+def test_bridge_estimate_counts_an_empty_part(spark):
+    edges = spark.createDataFrame([("", "b"), ("x", "c"), ("y", "c")], "part1 string, part2 string")
+    assert rows(br.approx_bridge_fanout(edges)) == Counter([("b", 1.0), ("c", 2.0)])
+
+
+def test_components_of_random_graphs_agree_with_union_find(spark):
+    rng = random.Random(7)
+    edges, expected = [("A0", "D0"), ("D0", "C0"), ("C0", "E0"), ("E0", "B0")], {}
+    for graph in range(1, 60):
+        edges += [tuple(f"{rng.choice('ABCDEFGH')}{graph}" for _ in range(2)) for _ in range(rng.randint(1, 9))]
+    parent = {node: node for edge in edges for node in edge}
+
+    def find(node):
+        while parent[node] != node:
+            node = parent[node]
+        return node
+
+    for u, v in edges:
+        low, high = sorted((find(u), find(v)))
+        parent[high] = low
+    expected = Counter((node, find(node)) for node in parent)
+    assert rows(connected_components(spark.createDataFrame(edges, "u string, v string"))) == expected
 
 
 def test_punctuation_only_part_is_an_ordinary_empty_key(spark):

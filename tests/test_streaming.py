@@ -110,6 +110,26 @@ def test_refresh_batch_by_batch_is_idempotent_and_resumes(spark, scratch):
     assert pairs_one == pairs_all
 
 
+def test_ingest_keeps_files_that_land_out_of_order(spark, scratch):
+    landing, table, checkpoint = (os.path.join(scratch, x) for x in ("landing", "table", "checkpoint"))
+    for order, day in enumerate((1, 20, 21, 5, 6)):
+        land(spark, landing, str(order), [record(day, day, "p", "u")] * 2, order)
+    sl.run_to_completion(sl.start_ingest(spark, landing, table, checkpoint, max_files_per_trigger=1))
+    assert sorted(r.search_id for r in spark.read.parquet(table).collect()) == [1, 5, 6, 20, 21]
+
+
+def test_refresh_picks_up_late_records_and_late_days(spark, scratch):
+    store = os.path.join(scratch, "store")
+    first = [record(1, 2, "p", "u1"), record(2, 2, "p", "u2"), record(3, 5, "p", "u3")]
+    refresh.refresh_unique_users(spark, spark.createDataFrame(first, schemas.SEARCH_LOG), store)
+    assert refresh.stored_counts(spark, store).first().cnt == 3
+    later = [record(4, 2, "p", "u4"), record(5, 1, "p", "u5"), record(6, 1, "p", "u3")]
+    log = spark.createDataFrame(first + later, schemas.SEARCH_LOG)
+    assert [d.day for d in refresh.refresh_unique_users(spark, log, store)] == [1, 2]
+    assert refresh.stored_counts(spark, store).first().cnt == 5
+    assert refresh.refresh_unique_users(spark, log, store) == []
+
+
 def test_refresh_counts_each_user_once_across_batches(spark, scratch):
     rows = [record(1, 1, "p", "u1"), record(2, 2, "p", "u1"), record(3, 3, "p", "u2")]
     log = spark.createDataFrame(rows, schemas.SEARCH_LOG)
