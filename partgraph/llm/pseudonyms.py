@@ -191,10 +191,11 @@ def with_pseudonyms(frame: DataFrame, values: str, key: str = DEFAULT_KEY) -> Da
 
 
 def _with_hidden(documents: DataFrame, key: str) -> DataFrame:
-    """Add ``_hidden``, the text with pseudonyms, and ``_changed``, how many."""
-    text = F.col("text")
+    """The columns, numbered as ``_column0`` and so on so that no name clashes,
+    with ``_hidden``, the text with pseudonyms, and ``_changed``, how many."""
+    columns = [F.col(name).alias(f"_column{i}") for i, name in enumerate(documents.columns)]
     matched = computed_once(
-        documents.select(F.struct("*").alias("_document"), text.alias("_text")),
+        documents.select(*columns, F.col("text").alias("_text")),
         F.when(F.rlike("_text", F.lit(HINT)), F.regexp_extract_all("_text", F.lit(ANY_VALUE), F.lit(0))).alias("_values"),
     )
     hidden = with_pseudonyms(matched, "_values", key)
@@ -203,7 +204,7 @@ def _with_hidden(documents: DataFrame, key: str) -> DataFrame:
     ), "")
     changed = F.zip_with("_values", "_pseudonyms", lambda before, after: F.when(before != after, 1).otherwise(0))
     return hidden.select(
-        "_document",
+        *[f"_column{i}" for i in range(len(columns))],
         F.when(F.size("_values") > 0, spliced).otherwise(F.col("_text")).alias("_hidden"),
         F.coalesce(F.aggregate(changed, F.lit(0), lambda total, one: total + one), F.lit(0)).alias("_changed"),
     )
@@ -213,8 +214,7 @@ def pseudonymize(documents: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     """The documents with pseudonyms in ``text`` and all else unchanged."""
     hidden = _with_hidden(documents, key)
     return hidden.select(*[
-        F.col("_hidden").alias("text") if name == "text" else F.col("_document").getField(name).alias(name)
-        for name in documents.columns
+        F.col("_hidden" if name == "text" else f"_column{i}").alias(name) for i, name in enumerate(documents.columns)
     ])
 
 
@@ -222,5 +222,5 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal values replaced, and how many there were."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return _with_hidden(documents, DEFAULT_KEY).select(
-        "_document.doc_id", F.col("_hidden").alias("text"), F.col("_changed").alias("n_pseudonyms")
+        F.col("_column0").alias("doc_id"), F.col("_hidden").alias("text"), F.col("_changed").alias("n_pseudonyms")
     )
