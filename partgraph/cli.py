@@ -92,7 +92,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     elif job == "label-bridge-pairs":
         pairs = _read(spark, args.pairs, schemas.BRIDGE_PAIRS, pq)
         equiv = _read(spark, args.equiv, schemas.EQUIV_PAIRS, pq)
-        tsv.write_tsv(br.label_bridge_pairs(pairs, equiv), args.out)
+        _print(bridge_plans.run_label_bridge_pairs(pairs, equiv, args.out))
     elif job == "unique-users":
         log = spark.read.schema(schemas.SEARCH_LOG).parquet(args.search_log) if pq else tsv.read_named_tsv(
             spark, args.search_log
@@ -112,6 +112,15 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
                 header=header,
             )
         )
+    elif job == "direct-pair-report-all-categories":
+        relations = _read(spark, args.related, schemas.RELATIONS, pq)
+        equiv = _read(spark, args.equiv, schemas.EQUIV_PAIRS, pq)
+        lines, header = _catalog_lines(spark, args.catalog_dir)
+        _print(
+            direct_plans.run_direct_pair_report_all_categories(
+                relations, equiv, lines, args.out, args.quarantine, args.th_wt, header
+            )
+        )
     elif job == "bridge-pair-report":
         relations = _read(spark, args.related, schemas.RELATIONS, pq)
         equiv = _read(spark, args.equiv, schemas.EQUIV_PAIRS, pq)
@@ -173,6 +182,12 @@ def parser() -> argparse.ArgumentParser:
     j.add_argument("--related", required=True)
     j.add_argument("--catalog-dir", required=True)
     j.add_argument("--quarantine")
+    j = job("direct-pair-report-all-categories", "the direct-pair chain for every category pair at once")
+    j.add_argument("--th-wt", type=int, required=True)
+    j.add_argument("--equiv", required=True)
+    j.add_argument("--related", required=True)
+    j.add_argument("--catalog-dir", required=True)
+    j.add_argument("--quarantine")
     j = job("bridge-pair-report", "the whole bridge chain, final report only")
     j.add_argument("--category", required=True)
     j.add_argument("--equiv", required=True)

@@ -9,13 +9,15 @@ shuffle, no per-task header lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partgraph.functions.keys import catalog_part_key, clean_attribute, split_fields, strict_key
 from partgraph.operators.equivalence import weight_ceiling
 from partgraph.schemas import CATALOG_COLUMNS, HEADER_SHARD, SENTINEL
 
+STATUS_FIELD, UPDATED_FIELD = "LifecycleStatus", "LastUpdated"
+
 
 def header_line(catalog_lines: DataFrame, shard: str = HEADER_SHARD) -> str:
     """Line 0 of the header shard; the filter reaches the Parquet scan."""
@@ -29,16 +31,17 @@ def header_line(catalog_lines: DataFrame, shard: str = HEADER_SHARD) -> str:
     return row[0]
 
 
-def header_positions(header: str) -> dict[str, int]:
-    """0-based position of each needed column: the last header field with
-    exactly that name. Fails naming every needed column that is absent."""
+def header_positions(header: str, more: tuple[str, ...] = ()) -> dict[str, int]:
+    """0-based position of each needed column, and of ``more``: the last header
+    field with exactly that name. Fails naming every needed column that is absent."""
     fields = header.split("\t")
+    needed = [*(name for name, _ in CATALOG_COLUMNS), *more]
     positions = {}
-    for name, _ in CATALOG_COLUMNS:
+    for name in needed:
         hits = [i for i, field in enumerate(fields) if field == name]
         if hits:
             positions[name] = hits[-1]
-    missing = [name for name, _ in CATALOG_COLUMNS if name not in positions]
+    missing = [name for name in needed if name not in positions]
     if missing:
         raise ValueError(f"catalogue header lacks required column(s): {', '.join(missing)}")
     return positions
@@ -78,12 +81,39 @@ def extract_catalog(lines: DataFrame, header: str, keep_header_row: bool = False
     positions = header_positions(header)
     widest = max(positions.values())
     framed = _framed(lines, header, keep_header_row).filter(F.size("_fields") > widest)
+    return framed.select(*_cleaned_columns(positions))
+
+
+def _cleaned_columns(positions: dict[str, int]) -> list[Column]:
     out = []
     for name, column in CATALOG_COLUMNS:
         field = F.get(F.col("_fields"), positions[name])
         expr = catalog_part_key(field) if column == "part_number" else clean_attribute(field)
         out.append(expr.alias(column))
-    return framed.select(*out)
+    return out
+
+
+def current_catalog(lines: DataFrame, header: str) -> DataFrame:
+    """One record per (part_number, manufacturer), taken from its newest line.
+
+    ``last_updated`` decides, then shard and line number; text that isn't a
+    real date counts as older than any. Lines too short for the status or the
+    date have them empty. The newest line is found by a partial aggregate, so
+    a part repeated on very many lines never gathers in one task.
+    """
+    positions = header_positions(header, (STATUS_FIELD, UPDATED_FIELD))
+    widest = max(header_positions(header).values())
+    status, updated = (F.get(F.col("_fields"), positions[name]) for name in (STATUS_FIELD, UPDATED_FIELD))
+    date = F.when(F.rlike(updated, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")), F.try_to_date(updated, "yyyy-MM-dd"))
+    records = _framed(lines, header).filter(F.size("_fields") > widest).select(
+        *_cleaned_columns(positions), clean_attribute(status).alias("lifecycle_status"), date.alias("last_updated"),
+        "shard", "line_no",
+    )
+    kept = ["ihs_class", "ihs_category", "sub_category", "lifecycle_status", "last_updated"]
+    newest = F.max(F.struct("last_updated", "shard", "line_no", *kept[:-1])).alias("_newest")
+    return records.groupBy("part_number", "manufacturer").agg(newest).select(
+        "part_number", "manufacturer", *[F.col(f"_newest.{name}") for name in kept]
+    )
 
 
 def short_lines(lines: DataFrame, header: str) -> DataFrame:

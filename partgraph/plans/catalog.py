@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from partgraph.operators import catalog as cat
-from partgraph.plans.sql import CATALOG_CTE
+from partgraph.plans.sql import CATALOG_CTE, CURRENT_CATALOG
 from partgraph.sources import tables
 from partgraph.sources import text as tsv
 
@@ -51,6 +51,20 @@ def catalog_manufacturer_conflicts(spark: SparkSession, tables_dir: str) -> Data
     return cat.manufacturer_conflicts(extract_catalog(spark, tables_dir))
 
 
+def current_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest record of every part number and manufacturer, with its lifecycle status."""
+    lines = tables.catalog_lines(spark, tables_dir)
+    return cat.current_catalog(lines, cat.header_line(lines))
+
+
+def run_current_catalog(lines: DataFrame, output: str, quarantine: str | None = None, header: str | None = None) -> None:
+    """Write the current catalogue as named-field TSV, short lines to ``quarantine`` if given."""
+    header = header if header is not None else cat.header_line(lines)
+    if quarantine:
+        tsv.write_tsv(cat.short_lines(lines, header).select("shard", "line", "fields"), quarantine)
+    tsv.write_named_tsv(cat.current_catalog(lines, header), output)
+
+
 def run_extract_catalog(lines: DataFrame, header: str, output: str, quarantine: str | None = None) -> None:
     """Write the clean catalogue as bzip2 named-field TSV (header in the
     ``_header`` side-car), short lines to ``quarantine`` if given."""
@@ -102,3 +116,5 @@ WITH {CATALOG_CTE.strip()}
 SELECT DISTINCT part_number, upper(regexp_replace(part_number, '[^A-Za-z0-9]', '', 'g')) AS part_key
 FROM catalog WHERE part_number <> upper(regexp_replace(part_number, '[^A-Za-z0-9]', '', 'g'))
 """
+
+CURRENT_CATALOG_SQL = CURRENT_CATALOG

@@ -65,6 +65,26 @@ hdr AS (
 )"""
 
 
+# The newest record per part number and manufacturer.
+CURRENT_CATALOG = f"""
+WITH {CATALOG_CTE.strip()},
+more AS (SELECT {_last_position('LifecycleStatus')} AS p_life, {_last_position('LastUpdated')} AS p_upd FROM hdr),
+records AS (
+  SELECT {catalog_key_sql('f[p_pn + 1]')} AS part_number, {_attribute('f[p_man + 1]')} AS manufacturer,
+         {_attribute('f[p_cls + 1]')} AS ihs_class, {_attribute('f[p_cat + 1]')} AS ihs_category,
+         {_attribute('f[p_sub + 1]')} AS sub_category, {_attribute("coalesce(f[p_life + 1], '')")} AS lifecycle_status,
+         CASE WHEN regexp_full_match(f[p_upd + 1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(f[p_upd + 1] AS DATE) END AS last_updated,
+         shard, line_no
+  FROM framed, more WHERE len(f) > greatest(p_pn, p_cls, p_cat, p_sub, p_man)
+)
+SELECT part_number, manufacturer, ihs_class, ihs_category, sub_category, lifecycle_status, last_updated FROM records
+QUALIFY row_number() OVER (
+  PARTITION BY part_number, manufacturer
+  ORDER BY last_updated DESC NULLS LAST, shard DESC NULLS LAST, line_no DESC NULLS LAST) = 1
+"""
+
+
 def labelled_cte(where: str) -> str:
     """Strict-keyed relation rows passing ``where``, flagged against the verbatim equivalence pairs."""
     return f"""

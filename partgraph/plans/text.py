@@ -42,12 +42,13 @@ def read_recompressed(spark: SparkSession, path: str, with_offsets: bool = False
 
 def run_recompress_text(spark: SparkSession, source: str, output: str, with_offsets: bool = False) -> None:
     """Rewrite a folder of compressed (for example bzip2) text files as gzip
-    text, one output folder per input file, lines unchanged and in order."""
-    lines = tsv.read_positioned_lines(spark, source)
-    text = F.col("line")
-    if with_offsets:
-        lines = line_offsets(lines, order_col="row", block_col="split")
-        text = F.concat(F.col("offset").cast("string"), F.lit("\t"), F.col("line"))
+    text, one output folder per input file, lines unchanged and in order. Only
+    byte offsets, which depend on all earlier lines of a file, need a shuffle."""
+    if not with_offsets:
+        tsv.copy_text(spark, source, output)
+        return
+    lines = line_offsets(tsv.read_positioned_lines(spark, source), order_col="row", block_col="split")
+    text = F.concat(F.col("offset").cast("string"), F.lit("\t"), F.col("line"))
     tsv.write_ordered_text(lines, output, text, "shard", ["split", "row"])
 
 
