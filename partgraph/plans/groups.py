@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from partgraph.functions.keys import MEMBER_SEPARATOR, odd_tokens, split_fields, strict_key
 from partgraph.operators import equivalence as eq
 from partgraph.operators import groups as gr
+from partgraph.operators.pairs import ordered_pairs_within_groups
 from partgraph.plans.sql import CATEGORY, strict_key_sql
 from partgraph.schemas import DEFAULT_CATEGORY, FLAG_YES
 from partgraph.sources import tables
@@ -83,6 +85,60 @@ def run_label_direct_pairs_from_groups(
     return {**observed.get, **flagged.get}
 
 
+def _unusable(members: str = "members") -> Column:
+    """True for a member list that is missing or lacks its last part."""
+    return F.col(members).isNull() | (F.size(split_fields(members, MEMBER_SEPARATOR)) % 2 == 1)
+
+
+def build_equiv_pair_updates(equiv: DataFrame, groups: DataFrame) -> DataFrame:
+    """(part1, part2, change): the pairs to 'add' to the equivalence pairs and
+    those to 'remove' so that they state what the group lines do.
+
+    Here the whole member list counts, also behind white space. Equal lines
+    give the same pairs, so each is expanded once.
+    """
+    lines = groups.select("members").distinct().filter(~_unusable())
+    parts = odd_tokens(split_fields("members", MEMBER_SEPARATOR))
+    members = lines.select(F.sha2("members", 256).alias("line"), F.explode(parts).alias("part"))
+    keys = members.select("line", strict_key("part").alias("key")).distinct()
+    current = ordered_pairs_within_groups(keys, ["line"], "key").select(F.col("a").alias("part1"), F.col("b").alias("part2"))
+    listed = eq.known_pairs(equiv, normalize=True).filter("part1 <> part2")
+    both = current.withColumn("current", F.lit(True)).unionByName(listed.withColumn("current", F.lit(False)))
+    found = both.groupBy("part1", "part2").agg(F.bool_or("current").alias("any"), F.bool_and("current").alias("all"))
+    change = F.when(F.col("any"), "add").otherwise("remove")
+    return found.filter(F.col("any") == F.col("all")).select("part1", "part2", change.alias("change"))
+
+
+def equiv_pair_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What has changed between the stored equivalence pairs and the current groups."""
+    return build_equiv_pair_updates(tables.equiv_pairs(spark, tables_dir), tables.equiv_groups(spark, tables_dir))
+
+
+def run_equiv_pair_updates(equiv: DataFrame, groups: DataFrame, output: str, malformed_output: str) -> dict[str, int]:
+    """Write the changes as headerless TSV and set malformed lines aside; returns their number."""
+    observed = Observation("malformed_group_lines")
+    tsv.write_tsv(groups.filter(_unusable()).observe(observed, F.count("*").alias("malformed_lines")), malformed_output)
+    tsv.write_tsv(build_equiv_pair_updates(equiv, groups), output)
+    return dict(observed.get)
+
+
+EQUIV_PAIR_UPDATES_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT members, string_split(members, chr(7)) AS toks FROM equiv_groups WHERE members IS NOT NULL
+), keys AS (
+  SELECT DISTINCT members, {strict_key_sql('toks[i]')} AS k
+  FROM lines, range(2, len(toks) + 1, 2) AS r(i) WHERE len(toks) % 2 = 0
+), current AS (
+  SELECT DISTINCT a.k AS part1, b.k AS part2 FROM keys a JOIN keys b ON a.members = b.members AND a.k <> b.k
+), listed AS (
+  SELECT DISTINCT {strict_key_sql('part1')} AS part1, {strict_key_sql('part2')} AS part2 FROM equiv_pairs
+  WHERE {strict_key_sql('part1')} <> {strict_key_sql('part2')}
+)
+SELECT part1, part2, 'add' AS change FROM (SELECT * FROM current EXCEPT SELECT * FROM listed)
+UNION ALL
+SELECT part1, part2, 'remove' AS change FROM (SELECT * FROM listed EXCEPT SELECT * FROM current)
+"""
+
 # Group lines: cut at the first white space, split on BEL, odd 0-based tokens are parts.
 _GROUP_KEYS_CTE = f"""
 lines AS (

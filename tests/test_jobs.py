@@ -130,6 +130,15 @@ def test_labelling_from_group_lines_counts_and_sets_aside(make, spark, scratch):
     assert lines(spark, bad) == ["g2\t", "g3\tm\x07a\x07m"]
 
 
+def test_equivalence_pairs_follow_the_group_lines(make, spark, scratch):
+    listed = make(schemas.EQUIV_GROUPS, ("g1", "m\x07a 1\x07m\x07b\x07m\x07B"), ("g2", "m\x07a 1\x07m\x07b\x07m\x07B"), ("g3", None), ("g4", "m\x07c\x07m"))
+    equiv = make(schemas.EQUIV_PAIRS, ("A1", "B"), ("C", "D"), ("c", "d"), ("E", "e"))
+    out, bad = os.path.join(scratch, "changes"), os.path.join(scratch, "malformed")
+    assert groups.run_equiv_pair_updates(equiv, listed, out, bad) == {"malformed_lines": 2}
+    assert lines(spark, out) == ["B\tA1\tadd", "C\tD\tremove"]
+    assert lines(spark, bad) == ["g3\t", "g4\tm\x07c\x07m"]
+
+
 def test_newest_catalogue_line_counts(make):
     catalog = catalog_lines(
         make, "a\tx\tx\tx\tAcme\tActive\t2012-01-31", "A\ty\tx\tx\tAcme\tObsolete\t2013-02-28", "A\tz\tx\tx\tAcme\tActive\t2013-02-30",
