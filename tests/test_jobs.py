@@ -11,6 +11,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from partgraph import schemas
 from partgraph.operators import bridges as br
@@ -187,3 +188,17 @@ def test_recompression_of_a_file_read_in_splits_keeps_its_order(spark, scratch):
         files = sorted(file for file in os.listdir(folder) if file.endswith(".gz"))
         assert b"".join(gzip.open(os.path.join(folder, file)).read() for file in files).decode() == text
         assert (len(files) > 1) == (name == "a.bz2")
+
+
+def test_related_summary_counts_users_who_searched_both_parts_on_one_day(spark, make, scratch):
+    data = [
+        (1, "A", "x", "u1", None, "2013-05-01 01:00:00"), (1, "A", "x", "u1", None, "2013-05-01 01:00:00"),
+        (2, "B", None, "u1", "", "2013-05-01 23:00:00"), (3, "B", "y", "u1", "", "2013-05-02 00:00:00"),
+        (4, "A", "w", "u2", "m", "2013-06-01 00:00:00"), (5, "B", "y", "u2", "m", "2013-06-01 00:00:00"),
+        (6, "C", "", "u2", "m", "2013-06-01 00:00:00"), (7, "--", "x", "u2", "m", "2013-06-01 00:00:00"),
+    ]
+    log = make(f"search_id long, {LOG}, ts string", *data).withColumn("ts", F.col("ts").cast("timestamp"))
+    related.run_summarize_related_parts(log, f"{scratch}/summary")
+    assert lines(spark, f"{scratch}/summary") == [
+        "A\tB\t2\tw\ty", "A\tC\t1\tw\t", "B\tA\t2\ty\tw", "B\tC\t1\ty\t", "C\tA\t1\t\tw", "C\tB\t1\t\ty",
+    ]
