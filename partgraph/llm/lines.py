@@ -1,17 +1,25 @@
-"""Lines that repeat across a corpus, exactly or but for one word.
+"""Lines that repeat across a corpus, exactly or but for a few words.
 
 Lines are sequences of words. Two lines are duplicates when they are equal, or
-when both have ``NEAR_WORDS`` words or more and one edit (a word replaced,
-added or left out) turns one into the other. A line is dropped wherever an
+when both have ``NEAR_WORDS`` words or more and few edits (a word replaced,
+added or left out) turn one into the other: one edit, or one for every
+``WORDS_PER_EDIT`` words of the shorter line if that is more. A line is dropped wherever an
 earlier one, by document id and place, is its duplicate. Lines of fewer than
 ``SHORTEST`` words, such as headings and list items, are never duplicates.
 
-Near lines are found by a deletion-neighbourhood join: every line gives the
-hashes of all variants within the edit bound, that is itself and itself without
-any one word, and lines with an equal variant are joined to the earliest of
-them. Every pair is then verified by its edit distance. Only lines that can
-have a partner at all take part: one edit leaves the first or the last words
-of a line as they are, so another line must share one of these two parts.
+Lines within one edit are found by a deletion-neighbourhood join: every line
+gives the hashes of itself and itself without any one word, and lines with an
+equal variant are joined to the earliest of them. Every pair is then verified
+by its edit distance. Only lines that can have a partner at all take part: one
+edit leaves the first or the last words of a line as they are, so another line
+must share one of these two parts.
+
+Long lines may differ by more edits. These leave at least ``UNTOUCHED`` words
+in a row as they are, somewhere in the line. Of all runs of ``RUN`` words, the
+one with the least hash in each such stretch is a key of the line, so two near
+lines share a key wherever the edits are. Lines are compared with the earliest
+line of each of their keys first, and those still without a duplicate with all
+other earlier lines of these keys, as far as their lengths and words allow.
 
 Defined results: null and empty texts have no lines that count and stay;
 documents that lose their last line with a word go; rows that repeat both id
@@ -27,11 +35,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from partgraph.llm.text import NOT_ASCII_SPACE, computed_once, words, written
 from partgraph.sources.tables import read_table
 
-SHORTEST, NEAR_WORDS = 5, 10
+SHORTEST, NEAR_WORDS, WORDS_PER_EDIT = 5, 10, 20
+# Lines from this length on may differ by two edits or more.
+LONG = 2 * WORDS_PER_EDIT
+# k edits cut a line of n words into k + 1 stretches, the longest of which has
+# (n - k) / (k + 1) words or more. That is least for two edits in a line of LONG words.
+UNTOUCHED = -(-(LONG - 2) // 3)
+RUN = 7
 FACTOR = 0x9E3779B97F4A7C15
 LINE = ("line", "line_check")
 
@@ -50,9 +65,54 @@ def _document() -> Column:
     )
 
 
+def run_keys(hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line number, key): the keys of lines whose word hashes follow each
+    other and end where ``ends`` says, each key once a line."""
+    n = len(hashes) - UNTOUCHED + 1
+    if n <= 0:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    values = hashes.view(np.uint64)
+    with np.errstate(over="ignore"):
+        runs = np.zeros(len(values) - RUN + 1, np.uint64)
+        for i in range(RUN):
+            runs = runs * np.uint64(FACTOR) + values[i : i + len(runs)]
+        runs = (runs ^ runs >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        runs ^= runs >> np.uint64(32)
+    least = runs[:n].copy()
+    for i in range(1, UNTOUCHED - RUN + 1):
+        np.minimum(least, runs[i : i + n], out=least)
+    line = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    within = line[:n] == line[UNTOUCHED - 1 :]
+    line, least = line[:n][within], least[within]
+    new = np.r_[True, (line[1:] != line[:-1]) | (least[1:] != least[:-1])][: len(line)]
+    line, least = line[new], least[new]
+    order = np.lexsort((least, line))
+    line, least = line[order], least[order]
+    new = np.r_[True, (line[1:] != line[:-1]) | (least[1:] != least[:-1])][: len(line)]
+    return line[new], least[new].view(np.int64)
+
+
+def _keyed_lines(lines: DataFrame) -> DataFrame:
+    """The lines with their ``keys``, an array, in place of ``words``."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                words = part.column("words")
+                sizes = words.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                line, keys = run_keys(words.flatten().to_numpy(zero_copy_only=False), np.cumsum(sizes))
+                ends = np.cumsum(np.bincount(line, minlength=len(sizes)))
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(keys, pa.int64()))
+                kept = [name for name in part.schema.names if name != "words"]
+                yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), lists], names=[*kept, "keys"])
+
+    rest = lines.drop("words")
+    return lines.mapInArrow(keyed, T.StructType([*rest.schema.fields, T.StructField("keys", T.ArrayType(T.LongType()))]))
+
+
 def _line_occurrences(documents: DataFrame) -> DataFrame:
     """(document, place, line, line_check, parts): every line that counts, named
-    by two hashes, with the keys of its first and last words."""
+    by two hashes, with the keys of what a near line shares with it."""
     named = documents.select(_document().alias("document"), "text")
     placed = named.select("document", F.posexplode(F.split("text", "\n")).alias("place", "_text"))
     hashed = computed_once(placed, F.transform(words(F.col("_text")), lambda word: F.xxhash64(word)).alias("_words"))
@@ -63,18 +123,19 @@ def _line_occurrences(documents: DataFrame) -> DataFrame:
         return F.xxhash64(F.lit(side), length, piece)
 
     length, shorter = _part_length(n_words), _part_length(n_words - 1)
-    parts = F.when(n_words < NEAR_WORDS, F.array().cast("array<bigint>")).when(
+    parts = F.when((n_words < NEAR_WORDS) | (n_words > LONG), F.array().cast("array<bigint>")).when(
         # A line one word shorter may have shorter parts.
         length == shorter, F.array(part(length, 0), part(length, 1))
     ).otherwise(F.array(part(length, 0), part(length, 1), part(shorter, 0), part(shorter, 1)))
-    return hashed.filter(n_words >= SHORTEST).select(
+    keyed = _keyed_lines(hashed.filter(n_words >= SHORTEST).select(
         "document", "place", F.xxhash64("_words").alias("line"), F.xxhash64(F.lit(1), "_words").alias("line_check"),
-        parts.alias("parts"),
-    )
+        parts.alias("parts"), F.when(n_words >= LONG, hashes).alias("words"),
+    ))
+    return keyed.withColumn("parts", F.concat("parts", "keys")).drop("keys")
 
 
 def _with_possible_partner(distinct: DataFrame) -> DataFrame:
-    """The distinct lines that share their first or last words with another."""
+    """The distinct lines that share a part with another."""
     keys = distinct.select(F.explode("parts").alias("part"), "line")
     shared = keys.groupBy("part").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("part")
     found = keys.join(written(shared, "shared-line-parts"), "part", "left_semi").select("line").distinct()
@@ -141,9 +202,105 @@ def _within_one_edit(a: Column, b: Column) -> Column:
     return shared(a, b) + shared(F.reverse(a), F.reverse(b)) >= F.greatest(F.size(a), F.size(b)) - 1
 
 
-def _near_lines(distinct: DataFrame, documents: DataFrame) -> DataFrame:
+def within_edits(a: np.ndarray, b: np.ndarray, bound: int) -> bool:
+    """True if ``bound`` edits or fewer turn one sequence into the other.
+
+    For each number of edits, and each shift between the two, only the farthest
+    place that can be reached in ``a`` is kept."""
+    def slid(i: int, shift: int) -> int:
+        step = 16
+        while i < len(a) and i + shift < len(b):
+            n = min(step, len(a) - i, len(b) - i - shift)
+            differs = a[i : i + n] != b[i + shift : i + shift + n]
+            first = int(differs.argmax())
+            if differs[first]:
+                return i + first
+            i, step = i + n, step * 2
+        return i
+
+    goal = len(b) - len(a)
+    if abs(goal) > bound:
+        return False
+    reached = {0: slid(0, 0)}
+    for edits in range(bound + 1):
+        if reached.get(goal, -1) >= len(a):
+            return True
+        farther = {}
+        # Shifts from which the edits left can't lead back to the goal are useless.
+        left = bound - edits - 1
+        for shift in range(max(-edits - 1, goal - left), min(edits + 1, goal + left) + 1):
+            i = max(reached.get(shift, -2) + 1, reached.get(shift + 1, -2) + 1, reached.get(shift - 1, -2))
+            i = min(i, len(a), len(b) - shift)
+            if i >= 0 and i + shift >= 0:
+                farther[shift] = slid(i, shift)
+        reached = farther
+    return False
+
+
+def _parities(words: Column) -> Column:
+    """Whether each of 256 classes of words stands in a line an odd number of
+    times, as bits. One edit changes two of them at most."""
+    def lane(number: int) -> Column:
+        own = F.filter(words, lambda word: F.shiftright(word, 6).bitwiseAND(3) == number)
+        bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda seen, word: seen.bitwiseXOR(bit(word)))
+
+    return F.struct(*[lane(number).alias(f"p{number}") for number in range(4)])
+
+
+def _edits_allowed(a: Column, b: Column) -> Column:
+    return F.floor(F.least(a, b) / WORDS_PER_EDIT)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """(line, line_check) of the pairs of long lines that are near."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, others = batch.column("words"), batch.column("other_words")
+            kept = []
+            for i in range(batch.num_rows):
+                a, b = (side[i].values.to_numpy(zero_copy_only=False) for side in (words, others))
+                kept.append(within_edits(a, b, min(len(a), len(b)) // WORDS_PER_EDIT))
+            yield batch.select([*LINE]).filter(pa.array(kept, pa.bool_()))
+
+    others = lines.select(F.col("line").alias("other"), F.col("line_check").alias("other_check"), F.col("words").alias("other_words"))
+    compared = pairs.distinct().join(lines.select(*LINE, "words"), [*LINE]).join(others, ["other", "other_check"])
+    return compared.select(*LINE, "words", "other_words").mapInArrow(near, "line long, line_check long").distinct()
+
+
+def _near_long_lines(lines: DataFrame, found: DataFrame) -> DataFrame:
+    """(line, line_check) of the long lines, other than those already found,
+    that have an earlier one within the edits their length allows."""
+    long = lines.filter(F.size("words") >= LONG)
+    keyed = _keyed_lines(long.select(*LINE, "rank", F.size("words").alias("n_words"), _parities(F.col("words")).alias("parities"), "words"))
+    # Most keys belong to one line alone; they go before the rows get wide.
+    slim = _keyed_lines(long.select("line", "words")).select(F.explode("keys").alias("key"), "line")
+    common = slim.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("key")
+    wide = keyed.select(F.explode("keys").alias("key"), F.struct("rank", *LINE, "n_words", "parities").alias("own"))
+    keys = written(wide.join(written(common, "common-run-keys"), "key", "left_semi"), "long-line-keys")
+    earliest = written(keys.groupBy("key").agg(F.min("own").alias("partner")), "earliest-long-lines")
+
+    def pairs(probes: DataFrame, partners: DataFrame) -> DataFrame:
+        own, partner = F.col("own.n_words"), F.col("partner.n_words")
+        changed = [F.bit_count(F.col(f"own.parities.p{i}").bitwiseXOR(F.col(f"partner.parities.p{i}"))) for i in range(4)]
+        allowed = _edits_allowed(own, partner)
+        # What lines that share no more than a passage can't meet.
+        possible = (F.abs(own - partner) <= allowed) & (sum(changed[1:], changed[0]) <= 2 * allowed) & (F.col("partner.rank") < F.col("own.rank"))
+        return probes.join(partners, "key").filter(possible).select(
+            "own.line", "own.line_check", F.col("partner.line").alias("other"), F.col("partner.line_check").alias("other_check")
+        )
+
+    def without(probes: DataFrame, known: DataFrame) -> DataFrame:
+        return probes.join(known, (F.col("own.line") == known["line"]) & (F.col("own.line_check") == known["line_check"]), "left_anti")
+
+    open_keys = without(keys, found)
+    first = written(_verified(pairs(open_keys, earliest), long), "near-first-lines")
+    left = written(without(open_keys, first), "open-long-lines")
+    return first.unionByName(_verified(pairs(left, keys.withColumnRenamed("own", "partner")), long))
+
+
+def _near_lines(lines: DataFrame) -> DataFrame:
     """(line, line_check) of the lines that have an earlier one within one edit."""
-    lines = written(_with_words(_with_possible_partner(distinct), documents), "near-line-candidates")
     variants = _variants(lines)
     earliest = variants.groupBy("variant").agg(
         F.min(F.when(F.col("kind") == 0, F.struct("rank", *LINE))).alias("whole"),
@@ -168,7 +325,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     distinct = written(
         occurrences.groupBy(*LINE).agg(F.min(rank).alias("first"), F.max(rank).alias("last"), F.first("parts").alias("parts")), "distinct-lines"
     )
-    near = written(_near_lines(distinct.filter(F.size("parts") > 0).drop("last"), documents), "near-lines")
+    possible = _with_possible_partner(distinct.filter(F.size("parts") > 0).drop("last"))
+    candidates = written(_with_words(possible, documents), "near-line-candidates")
+    by_one = written(_near_lines(candidates), "near-lines")
+    near = by_one.unionByName(written(_near_long_lines(candidates, by_one), "near-long-lines"))
     exact = distinct.filter(F.col("first") < F.col("last")).select(*LINE, "first")
     dropped = written(
         exact.join(near, [*LINE], "left_anti").unionByName(near.withColumn("first", F.lit(None)), allowMissingColumns=True), "dropped-lines"
