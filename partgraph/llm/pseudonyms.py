@@ -33,9 +33,13 @@ PATTERNS = {
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    "card": "",  # below, as it depends on the others
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
 }
+# A card number ends where another value begins after a blank.
+OTHER_NUMBER = "|".join(PATTERNS[name] for name in ("ip", "date", "ssn", "phone"))
+PATTERNS["card"] = rf"(?<![\d-])\d(?:(?:[ -](?!{OTHER_NUMBER}))?\d){{12,18}}(?![\d-])"
+SHORTEST_CARD = 13
 ANY_VALUE = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 # A cheap look for texts that may hold a value at all.
 HINT = "[0-9@]"
@@ -118,6 +122,26 @@ def _parted(value: Column) -> Column:
     )
 
 
+def _without_appendix(part: Column) -> Column:
+    """A card number without the short number behind it, such as an expiry date
+    or a security code: the longest part from the start to a separator, or to
+    the end, whose check digit is right. All other values as they are."""
+    body = part["body"]
+    ends = F.filter(F.sequence(F.length(body), F.lit(SHORTEST_CARD), F.lit(-1)), lambda end: F.substr(body, end + 1, F.lit(1)).isin("", " ", "-"))
+
+    def valid(end: Column) -> Column:
+        digits = _digits(F.left(body, end))
+        known = F.slice(digits, F.lit(1), F.size(digits) - 1)
+        return (F.size(digits) >= SHORTEST_CARD) & (_check_digit(known) == F.substr(body, end, F.lit(1)))
+
+    end = F.when(part["kind"] == "card", F.get(F.filter(ends, valid), F.lit(0)))
+    return F.struct(
+        part["value"].alias("value"), part["kind"].alias("kind"), part["head"].alias("head"),
+        F.when(end.isNotNull(), F.left(body, end)).otherwise(body).alias("body"),
+        F.when(end.isNotNull(), F.substr(body, end + 1)).otherwise(part["tail"]).alias("tail"),
+    )
+
+
 def _day(text: Column) -> Column:
     return F.datediff(F.try_to_date(text, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
 
@@ -179,7 +203,8 @@ def with_pseudonyms(frame: DataFrame, values: str, key: str = DEFAULT_KEY) -> Da
     """Add ``_pseudonyms`` to a frame with an array column of values. A value
     that isn't valid is its own pseudonym. Each step is computed once and
     read by the next, which keeps the expressions small."""
-    parted = computed_once(frame, F.transform(values, _parted).alias("_parts"))
+    whole = computed_once(frame, F.transform(values, _parted).alias("_whole"))
+    parted = computed_once(whole, F.transform("_whole", _without_appendix).alias("_parts")).drop("_whole")
     coded = computed_once(parted, F.transform("_parts", _symbols).alias("_symbols"))
     permuted = computed_once(coded, F.zip_with(
         "_parts", "_symbols", lambda part, symbols: F.when(symbols.isNotNull(), _permuted(symbols, part["kind"], key))
