@@ -2,7 +2,8 @@
 
 Each module holds one operator over plain DataFrames: web archives,
 pseudonyms, line and document de-duplication, quality rules, sharding,
-benchmark decontamination, tokenizing, likelihood scores and licence scans.
+benchmark decontamination, tokenizing, likelihood scores, licence scans, trees
+of conversation beginnings and texts rearranged for filling in the middle.
 """
 
 import sys
