@@ -62,9 +62,10 @@ def _pairs_by_join(keyed: DataFrame, pairs_per_task: int, copies_per_chunk: int
         F.explode(F.sequence(F.lit(0), ((F.col("_n_copies") - 1) / copies_per_chunk).cast("int"))).alias("_chunk"),
     ).withColumn("_copies", F.least(F.lit(copies_per_chunk).cast("long"), F.col("_n_copies") - chunk * copies_per_chunk))
     line_cols = ["group_id", "_digest", "_chunk", "_copies"]
-    members = chunks.select(*line_cols, F.explode("keys").alias("key"))
+    # A line knows how many members it has, so they need not meet to be counted.
+    members = chunks.select(*line_cols, F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
     budget = max(1, pairs_per_task // copies_per_chunk)
-    pairs = ordered_pairs_within_groups(members, line_cols, "key", pairs_per_task=budget)
+    pairs = ordered_pairs_within_groups(members, line_cols, "key", pairs_per_task=budget, size_col="n_keys")
     repeated = pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
     return repeated.select(F.col("a").alias("part1"), F.col("b").alias("part2"), "group_id")
 

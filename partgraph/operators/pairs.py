@@ -68,6 +68,7 @@ def ordered_pairs_within_groups(
     payload_cols: Sequence[str] = (),
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
     row_count: Column | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
     """One row per group and ordered pair (a, b) of its members with a != b.
 
@@ -75,7 +76,8 @@ def ordered_pairs_within_groups(
     group columns, ``a`` and ``b``, and each payload column twice, prefixed
     ``a_`` and ``b_``.
 
-    The group sizes are a second aggregation of ``members``. When
+    ``size_col`` names a column with the member count of the row's group, where
+    that is known. Otherwise the sizes are a second aggregation of ``members``. When
     ``members`` is itself an aggregate, a plain ``count(*)`` lets the
     optimizer drop columns that only the payload needs, and the sizes then
     rescan and reshuffle the input; a ``row_count`` that reads such a column
@@ -85,7 +87,13 @@ def ordered_pairs_within_groups(
     # A NULL member pairs with nothing (a != b is never true for it); dropping
     # it here gives both branches the same null filter as the pair condition.
     members = members.filter(F.col(member_col).isNotNull())
-    sized = members.join(group_sizes(members, group_cols, pairs_per_task, row_count), group_cols)
+    if size_col:
+        sized = members.filter(F.col(size_col) >= 2).withColumn("_s", grid_side(F.col(size_col), pairs_per_task))
+    else:
+        # An exchange of their own for the sizes lets adaptive execution split the
+        # members of a hub, which otherwise all meet its size in one task.
+        sizes = group_sizes(members, group_cols, pairs_per_task, row_count).hint("rebalance")
+        sized = members.join(sizes, group_cols)
     left = sized.select(
         *group_cols,
         F.col(member_col).alias("a"),
