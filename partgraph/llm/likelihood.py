@@ -9,9 +9,10 @@ over its words and the end of text. Characters that no piece covers are
 spelled in bytes, so every text has a probability.
 
 Each distinct word is scored once for the whole corpus. Documents then look
-up their words: the ``FREQUENT`` most common ones in a broadcast table of that
-fixed size, which also takes the hot keys out, and the others in a shuffled
-join. All counts cover all documents.
+up their words: the ``FREQUENT`` most common ones in a table of that fixed size
+that every task has, so that they are added up where the text is read, and the
+others in a shuffled join, which has no hot keys left. All counts cover all
+documents.
 
 Defined results: null and empty texts have the end of text as only token;
 documents without an id are used for training; repeated rows get equal
@@ -22,6 +23,8 @@ is zero and the pieces keep the vocabulary's own scores.
 from __future__ import annotations
 
 import os
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from partgraph.llm.text import lower_ascii, words, written
+from partgraph.llm.text import NOT_ASCII_SPACE, lower_ascii, words, written
 from partgraph.sources.tables import read_table
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -40,7 +43,6 @@ END = "\n"
 WORD_START = "▁"
 FREQUENT = 50_000
 ROUNDS = 2
-LONGEST_PIECE = 16
 SMOOTHING = 0.1
 BASE = np.uint64(0x9E3779B97F4A7C15)
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -63,7 +65,7 @@ def read_pieces(path: str | None = None) -> tuple[list[str], np.ndarray]:
     for number in range(model.get_piece_size()):
         piece, score = model.id_to_piece(number), model.get_score(number)
         ordinary = not (model.is_byte(number) or model.is_control(number) or model.is_unknown(number))
-        if ordinary and len(piece) <= LONGEST_PIECE and WORD_START not in piece[1:]:
+        if ordinary and WORD_START not in piece[1:]:
             pieces.append(piece)
             weights.append(1 / (1 - score))
     return pieces, np.array(weights) / sum(weights)
@@ -222,6 +224,44 @@ def scored_words(vocabulary: DataFrame, pieces: list[str], log_p: np.ndarray) ->
     return vocabulary.select("word", "token", "count", "uses").mapInArrow(scored, "word string, count long, uses long, log_p double")
 
 
+def _looked_up(documents: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Rows that a document's scores are the sum of: one with the sums over its
+    ``frequent`` words, and one for each other word with its count ``n``."""
+    table = frequent.select("word", "base", "log_p", "known").toPandas()
+    places = {word: place for place, word in enumerate(table["word"])}
+    shared = documents.sparkSession.sparkContext.broadcast((places, table[["base", "log_p", "known"]].to_numpy(float)))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (places, values), one_word = shared.value, re.compile(NOT_ASCII_SPACE + "+")
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                batch, sums, rows, others, counts = whole.slice(at, 1024), [], [], [], []
+                for row, text in enumerate(batch.column("text").to_pylist()):
+                    own = Counter(one_word.findall(text or ""))
+                    own[END] = 1
+                    found = [(places[word], n) for word, n in own.items() if word in places]
+                    at_places, n_each = np.array(found, np.int64).reshape(-1, 2).T
+                    sums.append((n_each.sum(), *(n_each @ values[at_places])))
+                    rare = [word for word in own if word not in places]
+                    rows += [row] * len(rare)
+                    others += rare
+                    counts += map(own.__getitem__, rare)
+                n, base, log_p, known = np.array(sums, float).reshape(-1, 4).T
+                names = [batch.column(name) for name in ("doc_id", "text_hash")]
+                yield pa.RecordBatch.from_arrays([
+                    *names, pa.nulls(len(n), pa.string()), pa.array(n.astype(np.int64)), pa.array(np.ones(len(n), np.int64)),
+                    pa.array(base), pa.array(log_p), pa.array(known.astype(np.int64)),
+                ], names=fields)
+                yield pa.RecordBatch.from_arrays([
+                    *(name.take(pa.array(rows, pa.int64())) for name in names), pa.array(others, pa.string()), pa.array(counts, pa.int64()),
+                    pa.array(np.zeros(len(rows), np.int64)), *(pa.nulls(len(rows), kind) for kind in (pa.float64(), pa.float64(), pa.int64())),
+                ], names=fields)
+
+    schema = "doc_id long, text_hash long, word string, n long, copies long, base double, log_p double, known long"
+    fields = [field.split()[0] for field in schema.split(", ")]
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(summed, schema)
+
+
 def score_documents(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Per document its log10 probability under the piece model (``score``) and
     under smoothed word counts (``base_score``). ``vocabulary`` is the path of a
@@ -237,24 +277,14 @@ def score_documents(documents: DataFrame, vocabulary: str | None = None) -> Data
     looked_up = scored.select("word", base.alias("base"), "log_p", (F.col("count") > 0).cast("long").alias("known"), "uses")
     frequent = written(looked_up.orderBy(F.desc("uses"), "word").limit(FREQUENT), "frequent-words").drop("uses")
 
-    used = documents.select(
-        F.col("doc_id"), F.xxhash64("text").alias("text_hash"), F.explode(F.array_append(words(F.col("text")), END)).alias("word")
-    ).join(F.broadcast(frequent), "word", "left")
-    # Frequent words are summed up at once, under a key that is no word and
-    # differs between documents; the others keep theirs.
-    own_key = F.concat(F.lit(END), F.xxhash64("doc_id", "text_hash").cast("string"))
-    summed = used.groupBy(
-        "doc_id", "text_hash", F.when(F.col("base").isNull(), F.col("word")).otherwise(own_key).alias("word")
-    ).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("word") == END).alias("copies"),
-        F.sum("base").alias("own_base"), F.sum("log_p").alias("own_log_p"), F.sum("known").alias("own_known"),
-    )
-    rest = summed.join(looked_up.select("word", "base", "log_p", "known"), "word", "left")
-    total = lambda own, other: F.sum(F.coalesce(own, F.col("n") * F.col(other)))
-    sums = rest.groupBy("doc_id", "text_hash").agg(
-        F.sum("copies").alias("copies"), F.sum("n").alias("n_tokens"),
-        total("own_known", "known").alias("n_known"), total("own_base", "base").alias("base_score"),
-        total("own_log_p", "log_p").alias("score"),
+    parts = written(_looked_up(documents, frequent), "document-words")
+    counted = F.col("n")
+    others = parts.filter("word IS NOT NULL").select("doc_id", "text_hash", "word", "n", "copies").join(
+        looked_up.select("word", "base", "log_p", "known"), "word"
+    ).select("doc_id", "text_hash", "n", "copies", *[(counted * F.col(name)).alias(name) for name in ("base", "log_p", "known")])
+    sums = parts.filter("word IS NULL").drop("word").unionByName(others).groupBy("doc_id", "text_hash").agg(
+        F.sum("copies").alias("copies"), F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"),
+        F.sum("base").alias("base_score"), F.sum("log_p").alias("score"),
     )
     # Repeated rows were summed together; each gets its share back.
     copies = F.col("copies")
