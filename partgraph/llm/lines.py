@@ -12,14 +12,16 @@ gives the hashes of itself and itself without any one word, and lines with an
 equal variant are joined to the earliest of them. Every pair is then verified
 by its edit distance. Only lines that can have a partner at all take part: one
 edit leaves the first or the last words of a line as they are, so another line
-must share one of these two parts.
+must share one of these two parts. These lines are numbered in the order in which
+they first occur, and the joins carry no more than these numbers.
 
-Long lines may differ by more edits. These leave at least ``UNTOUCHED`` words
+Lines of ``LONG`` words or more may differ by more edits. These leave at least ``UNTOUCHED`` words
 in a row as they are, somewhere in the line. Of all runs of ``RUN`` words, the
 one with the least hash in each such stretch is a key of the line, so two near
 lines share a key wherever the edits are. Lines are compared with the earliest
 line of each of their keys first, and those still without a duplicate with all
-other earlier lines of these keys, as far as their lengths and words allow.
+other earlier lines of these keys that are about as long, as far as their words
+allow.
 
 Defined results: null and empty texts have no lines that count and stay;
 documents that lose their last line with a word go; rows that repeat both id
@@ -142,16 +144,21 @@ def _with_possible_partner(distinct: DataFrame) -> DataFrame:
     return distinct.join(found, "line", "left_semi").drop("parts")
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``number``, which grows in the order of ``first``."""
+    return written(lines, "lines-to-number").orderBy("first").withColumn("number", F.monotonically_increasing_id())
+
+
 def _with_words(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """(line, line_check, rank, words): the word hashes of lines, read from the
-    documents where they stand first."""
-    wanted = lines.groupBy("first.document").agg(F.collect_list(F.struct("first", *LINE)).alias("_wanted"))
+    """(number, line, line_check, words): the word hashes of numbered lines, read
+    from the documents where they stand first."""
+    wanted = lines.groupBy("first.document").agg(F.collect_list(F.struct("first.place", "number", *LINE)).alias("_wanted"))
     found = documents.select(_document().alias("document"), "text").join(wanted, "document")
     split = computed_once(found, F.split("text", "\n").alias("_lines")).select("_lines", F.inline("_wanted"))
-    text = F.get("_lines", F.col("first.place"))
-    hashed = split.select(*LINE, F.col("first").alias("rank"), F.transform(words(text), lambda word: F.xxhash64(word)).alias("words"))
+    text = F.get("_lines", F.col("place"))
+    hashed = split.select("number", *LINE, F.transform(words(text), lambda word: F.xxhash64(word)).alias("words"))
     # Repeated rows of a document give the same line again.
-    return hashed.dropDuplicates([*LINE])
+    return hashed.dropDuplicates(["number"])
 
 
 def variant_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,13 +191,10 @@ def _variants(lines: DataFrame) -> DataFrame:
                 rows = np.repeat(np.arange(len(found)), [len(keys) for keys, _ in found])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate([keys for keys, _ in found])), pa.array(np.concatenate([kinds for _, kinds in found])),
-                    part.column("line").take(pa.array(rows)), part.column("line_check").take(pa.array(rows)),
-                    part.column("rank").take(pa.array(rows)),
-                ], names=["variant", "kind", *LINE, "rank"])
+                    part.column("number").take(pa.array(rows)),
+                ], names=["variant", "kind", "number"])
 
-    return lines.select("words", *LINE, "rank").mapInArrow(
-        keyed, "variant long, kind byte, line long, line_check long, rank struct<document:struct<unnamed:boolean,doc_id:bigint,text_hash:bigint>,place:int>"
-    )
+    return lines.select("words", "number").mapInArrow(keyed, "variant long, kind byte, number long")
 
 
 def _within_one_edit(a: Column, b: Column) -> Column:
@@ -237,23 +241,25 @@ def within_edits(a: np.ndarray, b: np.ndarray, bound: int) -> bool:
     return False
 
 
-def _parities(words: Column) -> Column:
-    """Whether each of 256 classes of words stands in a line an odd number of
+def _parity(words: Column) -> Column:
+    """Whether each of 64 classes of words stands in a line an odd number of
     times, as bits. One edit changes two of them at most."""
-    def lane(number: int) -> Column:
-        own = F.filter(words, lambda word: F.shiftright(word, 6).bitwiseAND(3) == number)
-        bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
-        return F.aggregate(own, F.lit(0).cast("long"), lambda seen, word: seen.bitwiseXOR(bit(word)))
-
-    return F.struct(*[lane(number).alias(f"p{number}") for number in range(4)])
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda seen, word: seen.bitwiseXOR(bit(word)))
 
 
 def _edits_allowed(a: Column, b: Column) -> Column:
     return F.floor(F.least(a, b) / WORDS_PER_EDIT)
 
 
+def _with_both_words(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct pairs (number, other) with ``words`` and ``other_words``."""
+    others = lines.select(F.col("number").alias("other"), F.col("words").alias("other_words"))
+    return pairs.distinct().join(lines.select("number", "words"), "number").join(others, "other")
+
+
 def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(line, line_check) of the pairs of long lines that are near."""
+    """The numbers of the long lines whose pairs are near."""
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, others = batch.column("words"), batch.column("other_words")
@@ -261,61 +267,64 @@ def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 a, b = (side[i].values.to_numpy(zero_copy_only=False) for side in (words, others))
                 kept.append(within_edits(a, b, min(len(a), len(b)) // WORDS_PER_EDIT))
-            yield batch.select([*LINE]).filter(pa.array(kept, pa.bool_()))
+            yield batch.select(["number"]).filter(pa.array(kept, pa.bool_()))
 
-    others = lines.select(F.col("line").alias("other"), F.col("line_check").alias("other_check"), F.col("words").alias("other_words"))
-    compared = pairs.distinct().join(lines.select(*LINE, "words"), [*LINE]).join(others, ["other", "other_check"])
-    return compared.select(*LINE, "words", "other_words").mapInArrow(near, "line long, line_check long").distinct()
+    compared = _with_both_words(pairs, lines).select("number", "words", "other_words")
+    return compared.mapInArrow(near, "number long").distinct()
 
 
-def _near_long_lines(lines: DataFrame, found: DataFrame) -> DataFrame:
-    """(line, line_check) of the long lines, other than those already found,
-    that have an earlier one within the edits their length allows."""
+def _length_bands(n_words: Column) -> tuple[Column, Column]:
+    """The band of a line's length, and all bands of lines near it: the lengths
+    of near lines differ by one in ``WORDS_PER_EDIT`` at most, which is one step
+    of this logarithm, and a band is four steps wide."""
+    steps = F.log(n_words) / F.log(F.lit(1 + 1 / WORDS_PER_EDIT))
+    band = lambda shift: F.floor((steps + shift) / 4).cast("int")
+    # A little more than a step, for rounding.
+    return band(0), F.array_distinct(F.array(band(-1.001), band(1.001)))
+
+
+def _near_long_lines(lines: DataFrame) -> DataFrame:
+    """The numbers of the lines of ``LONG`` words or more that have an earlier
+    one within the edits their length allows."""
     long = lines.filter(F.size("words") >= LONG)
-    keyed = _keyed_lines(long.select(*LINE, "rank", F.size("words").alias("n_words"), _parities(F.col("words")).alias("parities"), "words"))
+    keys = written(_keyed_lines(long.select("number", "words")).select(F.explode("keys").alias("key"), "number"), "run-keys")
     # Most keys belong to one line alone; they go before the rows get wide.
-    slim = _keyed_lines(long.select("line", "words")).select(F.explode("keys").alias("key"), "line")
-    common = slim.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("key")
-    wide = keyed.select(F.explode("keys").alias("key"), F.struct("rank", *LINE, "n_words", "parities").alias("own"))
-    keys = written(wide.join(written(common, "common-run-keys"), "key", "left_semi"), "long-line-keys")
-    earliest = written(keys.groupBy("key").agg(F.min("own").alias("partner")), "earliest-long-lines")
-
-    def pairs(probes: DataFrame, partners: DataFrame) -> DataFrame:
-        own, partner = F.col("own.n_words"), F.col("partner.n_words")
-        changed = [F.bit_count(F.col(f"own.parities.p{i}").bitwiseXOR(F.col(f"partner.parities.p{i}"))) for i in range(4)]
-        allowed = _edits_allowed(own, partner)
-        # What lines that share no more than a passage can't meet.
-        possible = (F.abs(own - partner) <= allowed) & (sum(changed[1:], changed[0]) <= 2 * allowed) & (F.col("partner.rank") < F.col("own.rank"))
-        return probes.join(partners, "key").filter(possible).select(
-            "own.line", "own.line_check", F.col("partner.line").alias("other"), F.col("partner.line_check").alias("other_check")
-        )
-
-    def without(probes: DataFrame, known: DataFrame) -> DataFrame:
-        return probes.join(known, (F.col("own.line") == known["line"]) & (F.col("own.line_check") == known["line_check"]), "left_anti")
-
-    open_keys = without(keys, found)
-    first = written(_verified(pairs(open_keys, earliest), long), "near-first-lines")
-    left = written(without(open_keys, first), "open-long-lines")
-    return first.unionByName(_verified(pairs(left, keys.withColumnRenamed("own", "partner")), long))
+    common = keys.groupBy("key").agg(F.min("number").alias("a"), F.max("number").alias("b")).filter("a <> b").select("key")
+    measured = long.select("number", F.struct("number", F.size("words").alias("n_words"), _parity(F.col("words")).alias("parity")).alias("own"))
+    shared = written(
+        keys.join(written(common, "common-run-keys"), "key", "left_semi").join(measured, "number").select("key", "own"), "long-line-keys"
+    )
+    own, partner = F.col("own.n_words"), F.col("partner.n_words")
+    allowed = _edits_allowed(own, partner)
+    # What lines that share no more than a passage can't meet.
+    possible = (F.col("partner.number") < F.col("own.number")) & (F.abs(own - partner) <= allowed) & (
+        F.bit_count(F.col("own.parity").bitwiseXOR(F.col("partner.parity"))) <= 2 * allowed
+    )
+    pair = [F.col("own.number").alias("number"), F.col("partner.number").alias("other")]
+
+    earliest = shared.groupBy("key").agg(F.min("own").alias("partner"))
+    first = written(_verified(shared.join(earliest, "key").filter(possible).select(*pair), long), "near-first-lines")
+    band, near_bands = _length_bands(own)
+    left = shared.join(first, F.col("own.number") == first["number"], "left_anti").select("key", "own", F.explode(near_bands).alias("band"))
+    others = shared.select("key", band.alias("band"), F.col("own").alias("partner"))
+    return first.unionByName(_verified(left.join(others, ["key", "band"]).filter(possible).select(*pair), long))
 
 
 def _near_lines(lines: DataFrame) -> DataFrame:
-    """(line, line_check) of the lines that have an earlier one within one edit."""
-    variants = _variants(lines)
+    """The numbers of the lines of ``LONG`` words at most that have an earlier
+    one within one edit."""
+    short = lines.filter(F.size("words") <= LONG)
+    variants = _variants(short)
     earliest = variants.groupBy("variant").agg(
-        F.min(F.when(F.col("kind") == 0, F.struct("rank", *LINE))).alias("whole"),
-        F.min(F.when(F.col("kind") != 0, F.struct("rank", *LINE))).alias("shortened"),
-        F.min("line").alias("a"), F.max("line").alias("b"),
+        F.min(F.when(F.col("kind") == 0, F.col("number"))).alias("whole"),
+        F.min(F.when(F.col("kind") != 0, F.col("number"))).alias("shortened"),
+        F.min("number").alias("a"), F.max("number").alias("b"),
     ).filter("a <> b").drop("a", "b")
     # A shortened line meets the line that lacks the word; otherwise both lack one.
     partner = F.when(F.col("kind") == 1, F.col("whole")).otherwise(F.col("shortened"))
-    pairs = variants.join(written(earliest, "shared-variants"), "variant").select(*LINE, "rank", partner.alias("partner"))
-    earlier = pairs.filter(F.col("partner.rank") < F.col("rank")).select(
-        *LINE, F.col("partner.line").alias("other"), F.col("partner.line_check").alias("other_check")
-    ).distinct()
-    others = lines.select(F.col("line").alias("other"), F.col("line_check").alias("other_check"), F.col("words").alias("other_words"))
-    compared = earlier.join(lines.select(*LINE, "words"), [*LINE]).join(others, ["other", "other_check"])
-    return compared.filter(_within_one_edit(F.col("words"), F.col("other_words"))).select(*LINE).distinct()
+    pairs = variants.join(written(earliest, "shared-variants"), "variant").select("number", partner.alias("other"))
+    compared = _with_both_words(pairs.filter("other < number"), short)
+    return compared.filter(_within_one_edit(F.col("words"), F.col("other_words"))).select("number").distinct()
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -326,9 +335,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         occurrences.groupBy(*LINE).agg(F.min(rank).alias("first"), F.max(rank).alias("last"), F.first("parts").alias("parts")), "distinct-lines"
     )
     possible = _with_possible_partner(distinct.filter(F.size("parts") > 0).drop("last"))
-    candidates = written(_with_words(possible, documents), "near-line-candidates")
-    by_one = written(_near_lines(candidates), "near-lines")
-    near = by_one.unionByName(written(_near_long_lines(candidates, by_one), "near-long-lines"))
+    candidates = written(_with_words(_numbered(possible), documents), "near-line-candidates")
+    numbers = written(_near_lines(candidates), "near-lines").unionByName(written(_near_long_lines(candidates), "near-long-lines"))
+    near = candidates.join(numbers.distinct(), "number", "left_semi").select(*LINE)
     exact = distinct.filter(F.col("first") < F.col("last")).select(*LINE, "first")
     dropped = written(
         exact.join(near, [*LINE], "left_anti").unionByName(near.withColumn("first", F.lit(None)), allowMissingColumns=True), "dropped-lines"
