@@ -241,11 +241,15 @@ def within_edits(a: np.ndarray, b: np.ndarray, bound: int) -> bool:
     return False
 
 
-def _parity(words: Column) -> Column:
-    """Whether each of 64 classes of words stands in a line an odd number of
+def _parities(words: Column) -> Column:
+    """Whether each of 256 classes of words stands in a line an odd number of
     times, as bits. One edit changes two of them at most."""
-    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("long"), lambda seen, word: seen.bitwiseXOR(bit(word)))
+    def lane(number: int) -> Column:
+        own = F.filter(words, lambda word: F.shiftright(word, 6).bitwiseAND(3) == number)
+        bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda seen, word: seen.bitwiseXOR(bit(word)))
+
+    return F.struct(*[lane(number).alias(f"p{number}") for number in range(4)])
 
 
 def _edits_allowed(a: Column, b: Column) -> Column:
@@ -290,15 +294,16 @@ def _near_long_lines(lines: DataFrame) -> DataFrame:
     keys = written(_keyed_lines(long.select("number", "words")).select(F.explode("keys").alias("key"), "number"), "run-keys")
     # Most keys belong to one line alone; they go before the rows get wide.
     common = keys.groupBy("key").agg(F.min("number").alias("a"), F.max("number").alias("b")).filter("a <> b").select("key")
-    measured = long.select("number", F.struct("number", F.size("words").alias("n_words"), _parity(F.col("words")).alias("parity")).alias("own"))
+    measured = long.select("number", F.struct("number", F.size("words").alias("n_words"), _parities(F.col("words")).alias("parities")).alias("own"))
     shared = written(
         keys.join(written(common, "common-run-keys"), "key", "left_semi").join(measured, "number").select("key", "own"), "long-line-keys"
     )
     own, partner = F.col("own.n_words"), F.col("partner.n_words")
     allowed = _edits_allowed(own, partner)
+    changed = [F.bit_count(F.col(f"own.parities.p{i}").bitwiseXOR(F.col(f"partner.parities.p{i}"))) for i in range(4)]
     # What lines that share no more than a passage can't meet.
     possible = (F.col("partner.number") < F.col("own.number")) & (F.abs(own - partner) <= allowed) & (
-        F.bit_count(F.col("own.parity").bitwiseXOR(F.col("partner.parity"))) <= 2 * allowed
+        sum(changed[1:], changed[0]) <= 2 * allowed
     )
     pair = [F.col("own.number").alias("number"), F.col("partner.number").alias("other")]
 
