@@ -41,7 +41,7 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 # No word holds white space, so this can only be the end of a text.
 END = "\n"
 WORD_START = "▁"
-FREQUENT = 50_000
+FREQUENT = 250_000
 ROUNDS = 2
 SMOOTHING = 0.1
 BASE = np.uint64(0x9E3779B97F4A7C15)
