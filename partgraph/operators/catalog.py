@@ -101,19 +101,24 @@ def current_catalog(lines: DataFrame, header: str) -> DataFrame:
     date have them empty. The newest line is found by a partial aggregate, so
     a part repeated on very many lines never gathers in one task.
     """
+    kept = ["ihs_class", "ihs_category", "sub_category", "lifecycle_status", "last_updated"]
+    newest = F.max(F.struct("last_updated", "shard", "line_no", *kept[:-1])).alias("_newest")
+    return dated_records(lines, header).groupBy("part_number", "manufacturer").agg(newest).select(
+        "part_number", "manufacturer", *[F.col(f"_newest.{name}") for name in kept]
+    )
+
+
+def dated_records(lines: DataFrame, header: str) -> DataFrame:
+    """The cleaned record of every line, with its lifecycle status, the date of
+    its last update, and where it stands. Text that isn't a real date gives none."""
     positions = header_positions(header, (STATUS_FIELD, UPDATED_FIELD))
     widest = max(header_positions(header).values())
     status, updated = (F.get(F.col("_fields"), positions[name]) for name in (STATUS_FIELD, UPDATED_FIELD))
     date = F.when(F.rlike(updated, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")), F.try_to_date(updated, "yyyy-MM-dd"))
-    records = _framed(lines, header).filter(F.size("_fields") > widest).select(
+    return _framed(lines, header).filter(F.size("_fields") > widest).select(
         *_cleaned_columns(positions), clean_attribute(status).alias("lifecycle_status"), date.alias("last_updated"),
         "shard", "line_no",
     )
-    kept = ["ihs_class", "ihs_category", "sub_category", "lifecycle_status", "last_updated"]
-    newest = F.max(F.struct("last_updated", "shard", "line_no", *kept[:-1])).alias("_newest")
-    return records.groupBy("part_number", "manufacturer").agg(newest).select(
-        "part_number", "manufacturer", *[F.col(f"_newest.{name}") for name in kept]
-    )
 
 
 def short_lines(lines: DataFrame, header: str) -> DataFrame:

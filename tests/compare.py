@@ -24,7 +24,7 @@ def _norm(value):
         return int(value) if value == value.to_integral_value() else float(value)
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None)
-    return value
+    return tuple(value) if isinstance(value, list) else value
 
 
 def spark_rows(df) -> collections.Counter:
