@@ -156,15 +156,16 @@ def read_records(stream) -> Iterator[tuple]:
 
 
 def revisited_pages(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFrame:
-    """(page_id, refers_to) of the pages whose payload another page, with a
-    smaller id, has already. Only digests are shuffled."""
+    """(page_id, digest, refers_to) of the pages whose payload another page, with
+    a smaller id, has already. Only digests are shuffled. Pages that share an id
+    are told apart by their payload's ``digest``."""
     payload = F.coalesce(F.col("html"), F.lit(""))
     digests = pages.filter((F.octet_length(payload) >= smallest) & F.col("page_id").isNotNull()).select(
         "page_id", F.sha2(payload, 256).alias("digest")
     )
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     repeated = written(firsts.filter("refers_to < last").drop("last"), "repeated-payloads")
-    return digests.join(repeated, "digest").filter("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(repeated, "digest").filter("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -196,7 +197,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             yield closed()
 
     revisits = written(revisited_pages(pages), "revisited-pages")
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    digest = F.sha2(F.coalesce(F.col("html"), F.lit("")), 256).alias("digest")
+    named = pages.select("page_id", "url", "html", digest)
+    rows = named.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     return written(rows.mapInArrow(archived, "path string, records long"), "archive-files")
 
 
