@@ -8,6 +8,14 @@ check digit, a date stays a date. The permutation depends on the key and the
 kind of value alone, so equal values get equal pseudonyms in every document
 and different ones stay different, while the key is needed to go back.
 
+Layout plays no part: blanks, hyphens and brackets, a country code and the zero
+in front of an area code stay where they are, and only the digits between them
+are permuted. One card, phone number or day thus has one pseudonym however it is
+written. Days are read as year-month-day or day-month-year, and as
+month-day-year only where no day comes first. Left as they are: dates with
+written months or short years, and phone numbers in three groups of three
+without a country code, which look like large amounts.
+
 The network works on a list of symbols, each with its own radix (10 for a
 digit, 26 for a letter, 256 for an octet). In each round one half is shifted,
 symbol by symbol, by amounts that a keyed hash derives from the other half.
@@ -27,17 +35,39 @@ from partgraph.sources.tables import read_table
 ROUNDS = 8
 DEFAULT_KEY = "replace this key"
 
+# Country codes have one, two or three digits; the first ones tell which.
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+MORE_DIGITS = r"(?:(?:[ ./-]|\) ?| ?\()?\d){7,12}(?!\d)"
+APART = r"(?<![\w.,/-])"
+# Phone numbers as grouped in North America, France, Germany and Spain.
+HOME_PHONES = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    APART + r"0[1-9](?:[ .-]?\d{2}){4}(?!\d)",
+    APART + r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])\d{5,8}(?!\d)",
+    APART + r"[6-9]\d{2}(?:[ .-]\d{2}){3}(?!\d)",
+)
+# Phone numbers with a country code. Behind 00, four groups of four digits are a card number.
+ABROAD_PHONES = (
+    rf"\+{COUNTRY}{MORE_DIGITS}",
+    rf"{APART}00{COUNTRY}(?=[ ./(-])(?!(?:[ -]\d{{4}}){{3}}){MORE_DIGITS}",
+)
+PHONE_HEAD = rf"^(?:(?:\+|00){COUNTRY}[ .-]?)?(?:\(?0\)? ?)?"
+DATES = (
+    r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
+    r"(?<![\w/])\d{4}/\d{2}/\d{2}(?![\w/])",
+    *(rf"(?<![\w{mark}])\d{{1,2}}[{mark}]\d{{1,2}}[{mark}]\d{{4}}(?![{mark}]?\w)" for mark in "./-"),
+)
+
 # The kinds of values, by how they look. The first that matches counts.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "date": r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
+    "date": "|".join(DATES),
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": "",  # below, as it depends on the others
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": "|".join(HOME_PHONES + ABROAD_PHONES),
 }
 # A card number ends where another value begins after a blank.
-OTHER_NUMBER = "|".join(PATTERNS[name] for name in ("ip", "date", "ssn", "phone"))
+OTHER_NUMBER = "|".join((PATTERNS["ip"], PATTERNS["date"], PATTERNS["ssn"], *HOME_PHONES))
 PATTERNS["card"] = rf"(?<![\d-])\d(?:(?:[ -](?!{OTHER_NUMBER}))?\d){{12,18}}(?![\d-])"
 SHORTEST_CARD = 13
 ANY_VALUE = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
@@ -107,56 +137,73 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(weighted, F.lit(0), lambda total, digit: total + digit), F.lit(10)).cast("string")
 
 
-def _parted(value: Column) -> Column:
-    """A value with its kind, cut into what stays in front, what is permuted
-    and what stands behind."""
+def _with_kind(value: Column) -> Column:
     kind = F.lit(None).cast("string")
     for name in reversed(PATTERNS):
         kind = F.when(F.rlike(value, F.lit(f"^(?:{PATTERNS[name]})$")), F.lit(name)).otherwise(kind)
-    country = r"^(?:\+\d{1,3}[ .-]?)?"
-    return F.struct(
-        value.alias("value"), kind.alias("kind"),
-        F.regexp_extract(value, country, 0).alias("head"),
-        F.regexp_extract(value, country + r"([^@]*?)(?:@.*)?$", 1).alias("body"),
-        F.regexp_extract(value, r"@.*$", 0).alias("tail"),
-    )
+    return F.struct(value.alias("value"), kind.alias("kind"))
 
 
-def _without_appendix(part: Column) -> Column:
-    """A card number without the short number behind it, such as an expiry date
-    or a security code: the longest part from the start to a separator, or to
-    the end, whose check digit is right. All other values as they are."""
-    body = part["body"]
-    ends = F.filter(F.sequence(F.length(body), F.lit(SHORTEST_CARD), F.lit(-1)), lambda end: F.substr(body, end + 1, F.lit(1)).isin("", " ", "-"))
+def _card_end(value: Column) -> Column:
+    """Where a card number ends, without the short number behind it, such as an
+    expiry date or a security code: the longest part from the start to a
+    separator, or to the end, whose check digit is right. Null if none is."""
+    ends = F.filter(
+        F.sequence(F.length(value), F.lit(SHORTEST_CARD), F.lit(-1)), lambda end: F.substr(value, end + 1, F.lit(1)).isin("", " ", "-")
+    )
 
     def valid(end: Column) -> Column:
-        digits = _digits(F.left(body, end))
+        digits = _digits(F.left(value, end))
         known = F.slice(digits, F.lit(1), F.size(digits) - 1)
-        return (F.size(digits) >= SHORTEST_CARD) & (_check_digit(known) == F.substr(body, end, F.lit(1)))
+        return (F.size(digits) >= SHORTEST_CARD) & (_check_digit(known) == F.substr(value, end, F.lit(1)))
+
+    return F.get(F.filter(ends, valid), F.lit(0))
 
-    end = F.when(part["kind"] == "card", F.get(F.filter(ends, valid), F.lit(0)))
+
+def _parted(found: Column) -> Column:
+    """A value cut into what stays in front, what is permuted and what stands
+    behind; the middle is null if a card number isn't valid."""
+    value, kind = found["value"], found["kind"]
+    head = F.when(kind == "phone", F.regexp_extract(value, PHONE_HEAD, 0)).otherwise("")
+    end = F.when(kind == "card", _card_end(value)).when(kind == "email", F.instr(value, "@") - 1).otherwise(F.length(value))
     return F.struct(
-        part["value"].alias("value"), part["kind"].alias("kind"), part["head"].alias("head"),
-        F.when(end.isNotNull(), F.left(body, end)).otherwise(body).alias("body"),
-        F.when(end.isNotNull(), F.substr(body, end + 1)).otherwise(part["tail"]).alias("tail"),
+        value.alias("value"), kind.alias("kind"), head.alias("head"),
+        F.substr(value, F.length(head) + 1, end - F.length(head)).alias("body"), F.substr(value, end + 1).alias("tail"),
     )
 
 
+def _date_fields(text: Column) -> tuple[Column, Column, Column, Column]:
+    """The three fields of a date as written, and their order."""
+    first, second, third = (F.get(F.split(text, "[./-]"), F.lit(place)) for place in range(3))
+    order = F.when(F.length(first) == 4, "ymd").when(second.cast("int") > 12, "mdy").otherwise("dmy")
+    return first, second, third, order
+
+
 def _day(text: Column) -> Column:
-    return F.datediff(F.try_to_date(text, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+    first, second, third, order = _date_fields(text)
+    two = lambda field: F.lpad(field, 2, "0")
+    year_first = (
+        F.when(order == "ymd", F.concat_ws("-", first, second, third))
+        .when(order == "mdy", F.concat_ws("-", third, two(first), two(second)))
+        .otherwise(F.concat_ws("-", third, two(second), two(first)))
+    )
+    return F.datediff(F.try_to_date(year_first, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+
+
+def _number_symbols(digits: Column) -> Column:
+    """Digits as symbols. A first digit other than zero stays so: it has nine values."""
+    return F.transform(digits, lambda code, place: F.when(place > 0, _symbol(code - 48, 10)).when(
+        code == 48, _symbol(F.lit(0), 1)
+    ).otherwise(_symbol(code - 49, 9)))
 
 
 def _symbols(part: Column) -> Column:
     """The symbols to permute; null if the value isn't valid."""
     body = part["body"]
-    number = lambda place: F.get(F.split(body, r"[.-]"), F.lit(place)).cast("int")
+    number = lambda place: F.get(F.split(body, "-"), F.lit(place)).try_cast("int")
     issued = number(0).between(1, 899) & (number(0) != 666) & (number(1) > 0) & (number(2) > 0)
-    octets = F.transform(F.split(body, r"\."), lambda octet: _symbol(octet.cast("int"), 256))
-    payload = F.when(part["kind"] == "card", F.left(body, F.length(body) - 1)).otherwise(body)
-    characters = F.transform(_codes(payload), lambda code: _symbol(
-        code - _class_start(code),
-        F.when(code.between(48, 57), 10).when(code.between(65, 90) | code.between(97, 122), 26).otherwise(1),
-    ))
+    octets = F.transform(F.split(body, r"\."), lambda octet: _symbol(octet.try_cast("int"), 256))
+    digits = _digits(body)
     return (
         F.when(part["kind"] == "ip", F.when(F.forall(octets, lambda octet: octet["v"] < 256), octets))
         .when(part["kind"] == "date", F.when(_day(body).between(FIRST_BLOCK * DAYS, LAST_BLOCK * DAYS - 1), F.array(
@@ -165,21 +212,23 @@ def _symbols(part: Column) -> Column:
         .when(part["kind"] == "ssn", F.when(issued, F.array(
             _symbol(number(0) - F.when(number(0) > 666, 2).otherwise(1), 898), _symbol(number(1) - 1, 99), _symbol(number(2) - 1, 9999)
         )))
-        .when(
-            (part["kind"] != "card") | (_check_digit(F.filter(_codes(payload), lambda code: code.between(48, 57))) == F.right(body, F.lit(1))),
-            characters,
-        )
+        .when(part["kind"] == "phone", _number_symbols(digits))
+        # The last digit follows from the others.
+        .when(part["kind"] == "card", _number_symbols(F.slice(digits, F.lit(1), F.size(digits) - 1)))
+        .otherwise(F.transform(_codes(body), lambda code: _symbol(
+            code - _class_start(code),
+            F.when(code.between(48, 57), 10).when(code.between(65, 90) | code.between(97, 122), 26).otherwise(1),
+        )))
     )
 
 
 def _rendered(part: Column, symbols: Column) -> Column:
-    """The permuted symbols in the format of the value."""
+    """The permuted symbols as a value: a day with its year first, card and
+    phone numbers as mere digits."""
     number = lambda place: F.get(symbols, F.lit(place))["v"]
     day = _day(part["body"])
-    characters = F.array_join(F.zip_with(
-        F.slice(_codes(part["body"]), F.lit(1), F.size(symbols)), symbols,
-        lambda code, symbol: F.char(_class_start(code) + symbol["v"]),
-    ), "")
+    characters = F.array_join(F.zip_with(_codes(part["body"]), symbols, lambda code, symbol: F.char(_class_start(code) + symbol["v"])), "")
+    digits = F.array_join(F.transform(symbols, lambda symbol: (symbol["v"] + F.when(symbol["r"] == 9, 1).otherwise(0)).cast("string")), "")
     return (
         F.when(part["kind"] == "ip", F.array_join(F.transform(symbols, lambda symbol: symbol["v"].cast("string")), "."))
         .when(part["kind"] == "date", F.date_format(F.date_add(
@@ -189,29 +238,46 @@ def _rendered(part: Column, symbols: Column) -> Column:
         .when(part["kind"] == "ssn", F.when(symbols.isNotNull(), F.format_string(
             "%03d-%02d-%04d", number(0) + F.when(number(0) >= 665, 2).otherwise(1), number(1) + 1, number(2) + 1
         )))
+        .when(part["kind"].isin("phone", "card"), digits)
         .otherwise(characters)
     )
 
 
-def _completed(part: Column, rendered: Column) -> Column:
-    """The whole pseudonym, a card number with its own check digit."""
-    check = F.when(part["kind"] == "card", _check_digit(_digits(rendered))).otherwise("")
-    return F.concat(part["head"], rendered, check, part["tail"])
+def _laid_out(part: Column, rendered: Column) -> Column:
+    """The whole pseudonym in the layout of the value, a card number with its own check digit."""
+    body = part["body"]
+    digits = F.concat(rendered, F.when(part["kind"] == "card", _check_digit(_digits(rendered))).otherwise(""))
+    between = F.split(body, r"\d")
+    number = F.array_join(F.transform(
+        between, lambda marks, place: F.concat(marks, F.substr(digits, place + 1, F.lit(1)))
+    ), "")
+    first, second, _, order = _date_fields(body)
+    short = (F.length(first) == 1) | (F.length(second) == 1)
+    year = F.left(rendered, F.lit(4))
+    month, day = (F.when(short, F.ltrim(field, F.lit("0"))).otherwise(field) for field in (F.substring(rendered, 6, 2), F.substring(rendered, 9, 2)))
+    mark = F.regexp_extract(body, "[./-]", 0)
+    date = (
+        F.when(order == "ymd", F.concat(year, mark, month, mark, day))
+        .when(order == "mdy", F.concat(month, mark, day, mark, year))
+        .otherwise(F.concat(day, mark, month, mark, year))
+    )
+    laid_out = F.when(part["kind"].isin("phone", "card"), number).when(part["kind"] == "date", date).otherwise(rendered)
+    return F.concat(part["head"], laid_out, part["tail"])
 
 
 def with_pseudonyms(frame: DataFrame, values: str, key: str = DEFAULT_KEY) -> DataFrame:
     """Add ``_pseudonyms`` to a frame with an array column of values. A value
     that isn't valid is its own pseudonym. Each step is computed once and
     read by the next, which keeps the expressions small."""
-    whole = computed_once(frame, F.transform(values, _parted).alias("_whole"))
-    parted = computed_once(whole, F.transform("_whole", _without_appendix).alias("_parts")).drop("_whole")
+    named = computed_once(frame, F.transform(values, _with_kind).alias("_found"))
+    parted = computed_once(named, F.transform("_found", _parted).alias("_parts")).drop("_found")
     coded = computed_once(parted, F.transform("_parts", _symbols).alias("_symbols"))
     permuted = computed_once(coded, F.zip_with(
         "_parts", "_symbols", lambda part, symbols: F.when(symbols.isNotNull(), _permuted(symbols, part["kind"], key))
     ).alias("_permuted"))
     rendered = computed_once(permuted, F.zip_with("_parts", "_permuted", _rendered).alias("_rendered"))
     return computed_once(rendered, F.zip_with(
-        "_parts", "_rendered", lambda part, text: F.coalesce(_completed(part, text), part["value"])
+        "_parts", "_rendered", lambda part, text: F.coalesce(_laid_out(part, text), part["value"])
     ).alias("_pseudonyms")).drop("_parts", "_symbols", "_permuted", "_rendered")
 
 
