@@ -1,10 +1,15 @@
-"""Licence notices found through a positional index of their rare words.
+"""Licences named or quoted in texts, found through a positional index.
 
-The index maps each word of the notice templates to its postings (template,
-position). A text is probed only at its rarest licence words, those with the
-highest inverse document frequency over the whole corpus. A hit proposes a
-place where the template would begin; where enough of a template's rare words
-agree on one beginning, the mandatory key phrase is verified word by word.
+The notices looked for are names of licences, their SPDX tags, and the standard
+headers and openings of licence texts. Each has mandatory key phrases at known
+positions, and the index maps every word of these phrases to its postings
+(notice, positions). Of each text, the licence words are looked up from the
+highest inverse document frequency over the whole corpus on, until every notice
+that the text can hold at all has been met by ``RARE_WORDS`` of them. Where
+these agree on one beginning of the notice, each of its key phrases is verified
+word by word. Words left out or put in may move a phrase by ``SLIP`` places.
+
+As all words of all key phrases must be there, the rarest ones lose no notice.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in
 lower case. Defined results: null and empty texts have no words and no
@@ -15,9 +20,11 @@ labels; repeated rows get equal results; columns other than ``doc_id`` and
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,35 +37,80 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Phrases that name a licence wherever they stand, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# label: (the notice, its mandatory key phrase)
-NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license version 2 0"),
-    "mit": ("released under the mit license", "mit license"),
-    "mit-text": (
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-        "documentation files the software to deal in the software without restriction",
-        "permission is hereby granted free of charge to any person obtaining a copy",
+# How licences are named in running text.
+NAMES = {
+    "apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache-2.0"],
+    "mit": ["MIT License", "MIT Licence"],
+    "bsd": ["BSD License", "BSD 2-Clause", "BSD 3-Clause", "3-Clause BSD License", "2-Clause BSD License"],
+    "isc": ["ISC License"],
+    "gpl-2.0": ["GNU General Public License, version 2", "GNU General Public License v2", "GPL v2", "GPLv2", "GPL-2.0"],
+    "gpl-3.0": ["GNU General Public License, version 3", "GNU General Public License v3", "GPL v3", "GPLv3", "GPL-3.0"],
+    "agpl-3.0": ["GNU Affero General Public License", "AGPL v3", "AGPLv3", "AGPL-3.0"],
+    "lgpl": ["GNU Lesser General Public License", "GNU Library General Public License", "LGPL v3", "LGPLv3", "LGPL-2.1", "LGPL-3.0"],
+    "mpl-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
+    "cc0-1.0": ["CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"],
+}
+# Tags that tools read, for the licences whose own names above are not unmistakable.
+TAGS = {"mit": "MIT", "bsd": "BSD", "isc": "ISC", "unlicense": "Unlicense"}
+
+# Creative Commons licences combine these terms.
+TERMS = {"sa": "ShareAlike", "nc": "NonCommercial", "nd": "NoDerivatives"}
+COMBINED_TERMS = ((), ("sa",), ("nc",), ("nd",), ("nc", "sa"), ("nc", "nd"))
+COMMONS_VERSIONS = ("3.0", "4.0")
+
+# (label, standard header or opening, its mandatory key phrases in their order)
+TEXTS = [
+    (
+        "apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with "
+        "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        ["Apache License, Version 2.0", "except in compliance with the License"],
     ),
-    "bsd": (
-        "redistribution and use in source and binary forms with or without modification are permitted provided that "
-        "the following conditions are met",
-        "redistribution and use in source and binary forms",
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in the Software without restriction, including without limitation the "
+        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        ["Permission is hereby granted, free of charge, to any person obtaining a copy", "to deal in the Software without restriction"],
     ),
-    "isc": (
-        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-        "permission to use copy modify and or distribute this software for any purpose",
+    (
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer.",
+        ["Redistribution and use in source and binary forms", "permitted provided that the following conditions are met"],
     ),
-    "gpl-3.0": ("licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    "gpl-2.0": ("licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    "lgpl": ("licensed under the gnu lesser general public license", "gnu lesser general public license"),
-    "mpl-2.0": ("subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
-    "cc-by-4.0": ("licensed under cc by 4 0", "cc by 4 0"),
-    "cc-by-sa-4.0": ("licensed under cc by sa 4 0", "cc by sa 4 0"),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", "cc by nc 4 0"),
-}
-# How many of a notice's words, the rarest first, are looked up, and the share
-# of them that has to agree on where the notice begins.
-RARE_WORDS, AGREEING = 3, 0.6
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        ["Permission to use, copy, modify", "distribute this software for any purpose with or without fee is hereby granted"],
+    ),
+    *(
+        (
+            f"gpl-{version}.0",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            f"Public License as published by the Free Software Foundation, either version {version} of the License, or (at "
+            "your option) any later version.",
+            ["GNU General Public License as published by the Free Software Foundation", f"version {version} of the License"],
+        )
+        for version in (2, 3)
+    ),
+    (
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        ["This Source Code Form is subject to the terms of the Mozilla Public License", "2.0"],
+    ),
+    (
+        "unlicense",
+        "This is free and unencumbered software released into the public domain.",
+        ["free and unencumbered software released into the public domain"],
+    ),
+]
+# How many of a text's rarest licence words have to agree on where a notice
+# begins, and by how many places they and the key phrases may be moved.
+RARE_WORDS, SLIP = 3, 5
 
 
 def words_of(text: str | None) -> list[str]:
@@ -66,40 +118,95 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass"))
 
 
-def licence_words() -> set[str]:
-    return {word for notice, _ in NOTICES.values() for word in notice.split()}
+class Notice(NamedTuple):
+    label: str
+    words: list[str]
+    # (position, words) of each key phrase
+    phrases: list[tuple[int, list[str]]]
+
+
+def starts_of(phrase: list[str], words: list[str], first: int, end: int) -> Iterator[int]:
+    """Where a phrase stands that starts from ``first`` on and before ``end``."""
+    for start in range(max(first, 0), min(end, len(words) - len(phrase) + 1)):
+        if words[start : start + len(phrase)] == phrase:
+            yield start
+
+
+def notice(label: str, text: str, phrases: list[str]) -> Notice:
+    words = words_of(text)
+    return Notice(label, words, [(next(starts_of(words_of(phrase), words, 0, len(words))), words_of(phrase)) for phrase in phrases])
+
+
+def all_notices() -> list[Notice]:
+    named = [(label, name) for label, names in NAMES.items() for name in names]
+    named += [(label, f"SPDX-License-Identifier: {tag}") for label, tag in TAGS.items()]
+    for version in COMMONS_VERSIONS:
+        for terms in COMBINED_TERMS:
+            short = "-".join(("by", *terms))
+            named += [(f"cc-{short}-{version}", name) for name in (
+                f"CC {short} {version}", f"creativecommons.org/licenses/{short}/{version}",
+                f"Creative Commons {'-'.join(('Attribution', *(TERMS[term] for term in terms)))} {version}",
+            )]
+    return [notice(label, name, [name]) for label, name in named] + [notice(*text) for text in TEXTS]
 
 
 class NoticeIndex:
-    """Postings of each notice's rarest words: word -> [(label, position)]."""
+    """Postings of the words of all key phrases: word -> {notice: positions}."""
 
     def __init__(self, idf: dict[str, float]):
-        self.postings: dict[str, list[tuple[str, int]]] = defaultdict(list)
-        self.needed, self.keys = {}, {}
-        for label, (notice, key) in NOTICES.items():
-            words = notice.split()
-            rare = sorted(range(len(words)), key=lambda i: (-idf[words[i]], i))[:RARE_WORDS]
-            for place in rare:
-                self.postings[words[place]].append((label, place))
-            self.needed[label] = max(1, round(AGREEING * len(rare)))
-            at = next(i for i in range(len(words)) if words[i : i + len(key.split())] == key.split())
-            self.keys[label] = (at, key.split())
-
-    def places(self, words: list[str], rare: dict[str, list[int]]) -> dict[tuple[str, int], int]:
-        """(label, beginning) of every verified notice, with its agreeing words."""
-        votes = Counter((label, place - offset) for word, found in rare.items() for label, offset in self.postings[word] for place in found)
-        found = {}
-        for (label, begin), agreeing in votes.items():
-            at, key = self.keys[label]
-            if agreeing >= self.needed[label] and begin + at >= 0 and words[begin + at : begin + at + len(key)] == key:
-                found[label, begin] = agreeing
+        self.notices = all_notices()
+        self.postings: dict[str, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for number, own in enumerate(self.notices):
+            for at, phrase in own.phrases:
+                for offset, word in enumerate(phrase):
+                    self.postings[word][number].append(at + offset)
+        self.required = [{word for _, phrase in own.phrases for word in phrase} for own in self.notices]
+        self.rank = {word: place for place, word in enumerate(sorted(self.postings, key=lambda word: (-idf[word], word)))}
+
+    def lookups(self, present: set[str]) -> dict[int, list[str]]:
+        """The rarest words of a text, given all its licence words, that meet
+        each notice whose key phrases it can hold."""
+        found = {number: [] for number, required in enumerate(self.required) if required <= present}
+        left = set(found)
+        for word in sorted(present, key=self.rank.__getitem__) if found else ():
+            for number in left.intersection(self.postings[word]):
+                found[number].append(word)
+                if len(found[number]) == min(RARE_WORDS, len(self.required[number])):
+                    left.remove(number)
+            if not left:
+                break
         return found
 
+    def found(self, words: list[str], lookups: dict[int, list[str]], places: dict[str, list[int]]) -> dict[tuple[str, int], float]:
+        """(label, place of the first key phrase) of every verified notice, with
+        the share of the notice's words that stand there."""
+        verified = {}
+        for number, rare in lookups.items():
+            own = self.notices[number]
+            begins, *others = (sorted({place - at for place in places[word] for at in self.postings[word][number]}) for word in rare)
+            for begin in begins:
+                if not all(self._near(begin, other) for other in others):
+                    continue
+                # Each phrase may have moved, and so may the word that gave the beginning.
+                starts = [list(starts_of(phrase, words, begin + at - SLIP, begin + at + SLIP + 1)) for at, phrase in own.phrases]
+                if all(starts):
+                    first = starts[0][0]
+                    start = max(first - own.phrases[0][0], 0)
+                    there = Counter(words[start : start + len(own.words) + SLIP]) & Counter(own.words)
+                    share = there.total() / len(own.words)
+                    verified[own.label, first] = max(share, verified.get((own.label, first), 0.0))
+        return verified
+
+    @staticmethod
+    def _near(begin: int, others: list[int]) -> bool:
+        at = bisect_left(others, begin - SLIP)
+        return at < len(others) and others[at] <= begin + SLIP
+
 
 def document_frequencies(documents: DataFrame) -> tuple[dict[str, int], int]:
     """In how many documents each licence word occurs, and how many there are.
-    The result is as long as the notices' vocabulary, whatever the corpus."""
-    wanted = licence_words()
+    The result is as long as the vocabulary of the key phrases, whatever the corpus."""
+    wanted = {word for own in all_notices() for _, phrase in own.phrases for word in phrase}
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, total = Counter(), 0
@@ -121,7 +228,7 @@ SCANNED = (
 
 def scan_licences(documents: DataFrame) -> DataFrame:
     """For every document the places of licence phrases and the labels of all
-    notices found. ``score`` is the share of a notice's rare words in place, of
+    notices found. ``score`` is the share of a notice's words that stand there, of
     the best notice; 1 for a phrase alone, 0 without labels."""
     frequencies, total = document_frequencies(documents)
     idf = {word: log((total + 1) / (count + 1)) for word, count in frequencies.items()}
@@ -129,24 +236,26 @@ def scan_licences(documents: DataFrame) -> DataFrame:
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = NoticeIndex(idf)
-        looked_up = {*index.postings, *(phrase[0] for phrase, _ in phrases)}
+        starts = {phrase[0] for phrase, _ in phrases}
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 words = words_of(text.as_py())
+                distinct = set(words)
+                lookups = index.lookups(distinct.intersection(index.rank))
+                looked_up = {word for rare in lookups.values() for word in rare} | (starts & distinct)
                 places: dict[str, list[int]] = defaultdict(list)
-                if not looked_up.isdisjoint(words):
-                    for place, word in enumerate(words):
-                        if word in looked_up:
-                            places[word].append(place)
+                for place, word in enumerate(words) if looked_up else ():
+                    if word in looked_up:
+                        places[word].append(place)
                 base = sorted(
                     (place, label) for phrase, label in phrases for place in places.get(phrase[0], ())
                     if words[place : place + len(phrase)] == phrase
                 )
-                notices = index.places(words, {word: found for word, found in places.items() if word in index.postings})
+                notices = index.found(words, lookups, places)
                 base_labels = {label for _, label in base}
                 labels = base_labels | {label for label, _ in notices}
-                score = max((min(1.0, n / RARE_WORDS) for n in notices.values()), default=1.0 if base else 0.0)
+                score = max(notices.values(), default=1.0 if base else 0.0)
                 rows.append((
                     doc_id, len(words), len(base), base[0][0] if base else None, base[-1][0] if base else None,
                     ",".join(sorted(base_labels)), ",".join(sorted(labels)), score,
