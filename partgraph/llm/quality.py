@@ -13,10 +13,12 @@ ignored, whatever their names.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partgraph.llm.text import NOT_ASCII_SPACE, computed_once, count_matches, words
+from partgraph.llm.text import NOT_ASCII_SPACE, computed_once, count_matches, words, written
 from partgraph.sources.tables import read_table
 
 WINDOW = 5
@@ -150,13 +152,24 @@ def reject_low_quality(documents: DataFrame, policy: int = CURRENT_POLICY) -> Da
     return judged.filter(passes(F.col("_failures"), policy)).select("_document.*")
 
 
+def stored_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger of all documents, written once for whatever is asked of it."""
+    return written(quality_ledger(read_table(spark, tables_dir, "documents")), "quality-ledger")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failure bits and the current policy's verdict for every document."""
-    ledger = quality_ledger(read_table(spark, tables_dir, "documents"))
-    base_failed = ~passes(F.col("failures"), 1)
-    return ledger.select(
+    return stored_ledger(spark, tables_dir).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"),
+        (~passes(F.col("failures"), 1)).alias("base_failed"),
         passes(F.col("failures")).alias("kept"),
         "n_lines", "failures",
     )
+
+
+def policy_ablations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every rule of every policy costs: the documents that fail it, and
+    those that would be kept without it."""
+    ledger = stored_ledger(spark, tables_dir)
+    reports = [rule_ablations(ledger, policy).select(F.lit(policy).alias("policy"), "*") for policy in POLICIES]
+    return reduce(DataFrame.unionByName, reports)

@@ -2,7 +2,8 @@
 
 A record's slot depends on its id alone and never changes. A small versioned
 map sends each slot to a shard. To rebalance, or to add shards, the map is
-edited: only the records of the slots that were moved change place.
+edited: only the records of the slots that were moved change place. Every run
+starts from the latest stored map and stores the edited one as the next version.
 
 The map has one row for each of ``SLOTS`` slots whatever the size of the
 data, so the driver may hold and edit it, and it may be broadcast.
@@ -14,10 +15,14 @@ another; an empty table gives no rows and an even map.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from partgraph.session import shared_dir
 from partgraph.sources.tables import read_table
 
 SLOTS = 4096
@@ -76,8 +81,8 @@ def rebalanced(slot_map: list[int], slot_bytes: dict[int, int], shards: int) ->
 
 
 def map_table(spark: SparkSession, slot_map: list[int], slot_rows: dict[int, int], version: int) -> DataFrame:
-    """A map as a table to store: for each slot its shard and the place within
-    the shard where its records begin."""
+    """A map as a table: for each slot its shard and the place within the shard
+    where its records begin."""
     begins: dict[int, int] = {}
     rows = []
     for slot, shard in enumerate(slot_map):
@@ -86,9 +91,27 @@ def map_table(spark: SparkSession, slot_map: list[int], slot_rows: dict[int, int
     return spark.createDataFrame(rows, MAP_SCHEMA)
 
 
+def latest_map(spark: SparkSession, path: str) -> tuple[int, list[int]] | None:
+    """The newest stored version and its map; none if nothing is stored yet."""
+    try:
+        stored = spark.read.schema("slot int, shard int, version int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    version = stored.agg(F.max("version")).first()[0]
+    if version is None:
+        return None
+    # Two runs at a time may have stored the same version; one shard counts for each slot.
+    slots = stored.filter(F.col("version") == version).groupBy("slot").agg(F.min("shard").alias("shard")).orderBy("slot").collect()
+    if len(slots) != SLOTS:
+        raise ValueError(f"version {version} of the shard map in {path} has {len(slots)} of {SLOTS} slots")
+    return version, [row["shard"] for row in slots]
+
+
 def store_map(table: DataFrame, path: str) -> None:
     """Append a version to the stored maps; earlier versions stay readable."""
-    table.write.mode("append").partitionBy("version").parquet(path)
+    table.select("slot", "shard", "version").coalesce(1).write.mode("append").partitionBy("version").parquet(path)
 
 
 def place_records(records: DataFrame, table: DataFrame) -> DataFrame:
@@ -101,13 +124,27 @@ def place_records(records: DataFrame, table: DataFrame) -> DataFrame:
     return numbered.join(F.broadcast(lookup), "virtual_slot").withColumn("slot", F.col("first_place") + F.col("place"))
 
 
+def shard_records(records: DataFrame, maps_path: str, shards: int = SHARDS) -> DataFrame:
+    """Place records by the latest stored map, edited so that the shards' bytes
+    are near equal. A map that had to be edited is stored as the next version."""
+    spark = records.sparkSession
+    loads = slot_loads(records)
+    version, old = latest_map(spark, maps_path) or (0, None)
+    edited = rebalanced(old or even_map(shards), {slot: load[0] for slot, load in loads.items()}, shards)
+    if edited != old:
+        version += 1
+    table = map_table(spark, edited, {slot: load[1] for slot, load in loads.items()}, version)
+    if edited != old:
+        store_map(table, maps_path)
+    return place_records(records, table)
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place every document in one of 24 shards of near-equal bytes."""
+    """Place every document in one of 24 shards of near-equal bytes. Each
+    folder of tables has its own maps in the shared folder."""
     records = record_sizes(read_table(spark, tables_dir, "documents"))
-    loads = slot_loads(records)
-    slot_map = rebalanced(even_map(SHARDS), {slot: load[0] for slot, load in loads.items()}, SHARDS)
-    table = map_table(spark, slot_map, {slot: load[1] for slot, load in loads.items()}, version=2)
-    return place_records(records, table).select(
+    maps_path = f"{shared_dir(spark)}/partgraph-shard-maps-{sha256(tables_dir.encode()).hexdigest()[:16]}"
+    return shard_records(records, maps_path).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version",
     )
