@@ -1,17 +1,20 @@
 """Batch-by-batch refresh of stored distinct-searcher counts.
 
 Search records are grouped into batches by the calendar date of
-``received_at``. The store keeps two folders:
+``received_at``. The store keeps three folders:
 
 * ``pairs`` (partitioned by ``batch_date``): the distinct (part_number,
   address, agent) of all applied batches, each under one date only, so that a
   part's count is its number of stored pairs;
+* ``counts``: the searchers of each part, as numbered updates
+  (:mod:`partgraph.streaming.updates`);
 * ``commits`` (not partitioned): a marker for each applied batch with the
-  number of records it had then, appended last.
+  number of records it had then and the number of its update, appended last.
 
 Applying a batch leaves out the pairs stored under other dates and replaces its
-own partition, so applying it twice changes nothing, and batches may come in
-any order. A batch is pending while the log has another number of records for
+own partition. Then the parts that it touches are counted anew, and those whose
+count changed are stored. So applying a batch twice changes nothing, a stop
+between these steps loses nothing, and batches may come in any order. A batch is pending while the log has another number of records for
 its date than its last marker: a stopped refresh resumes there, and records
 that reach an applied date later are picked up.
 """
@@ -28,6 +31,7 @@ from partgraph.functions.time import utc_date
 from partgraph.operators.audience import searched_part
 from partgraph.session import shared_dir
 from partgraph.sources.tables import read_if_exists
+from partgraph.streaming.updates import current_counts, write_update
 
 PAIR_KEYS = ["part_number", "address", "agent"]
 
@@ -69,7 +73,25 @@ def committed_dates(spark: SparkSession, store: str) -> list[datetime.date]:
 
 def stored_counts(spark: SparkSession, store: str) -> DataFrame:
     """The current counts: (part_number, cnt)."""
-    return spark.read.parquet(f"{store}/pairs").groupBy("part_number").agg(F.count(F.lit(1)).alias("cnt"))
+    return current_counts(spark, f"{store}/counts", ["part_number"])
+
+
+def _next_update(spark: SparkSession, store: str) -> int:
+    commits = read_if_exists(spark, f"{store}/commits")
+    return 0 if commits is None else commits.agg(F.max("update")).first()[0] + 1
+
+
+def _store_counts(spark: SparkSession, store: str, touched: DataFrame, update: int) -> None:
+    """Count the touched parts anew and store those whose count changed."""
+    counts = (
+        spark.read.parquet(f"{store}/pairs").select("part_number")
+        .join(touched.select("part_number").distinct(), "part_number", "left_semi")
+        .groupBy("part_number").agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    if update:
+        stored = current_counts(spark, f"{store}/counts", ["part_number"], before=update)
+        counts = counts.join(stored, ["part_number", "cnt"], "left_anti")
+    write_update(counts, f"{store}/counts", update, ["part_number"])
 
 
 def _apply(spark: SparkSession, log: DataFrame, store: str, sizes: dict[datetime.date, int]) -> None:
@@ -85,9 +107,12 @@ def _apply(spark: SparkSession, log: DataFrame, store: str, sizes: dict[datetime
         others = stored.filter(~F.col("batch_date").isin(dates)).select(*PAIR_KEYS)
         pairs = pairs.join(others, PAIR_KEYS, "left_anti")
     # Partitions are replaced while the plan reads the folder they lie in.
-    _write_partitions(pairs.checkpoint(eager=True), f"{store}/pairs")
+    pairs = pairs.checkpoint(eager=True)
+    _write_partitions(pairs, f"{store}/pairs")
+    update = _next_update(spark, store)
+    _store_counts(spark, store, pairs, update)
     marks = spark.createDataFrame(sorted(sizes.items()), "batch_date date, records long")
-    marks.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{store}/commits")
+    marks.withColumns({"applied_at": F.current_timestamp(), "update": F.lit(update)}).coalesce(1).write.mode("append").parquet(f"{store}/commits")
 
 
 def refresh_unique_users(

@@ -7,15 +7,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from partgraph import schemas
 from partgraph.operators import audience as au
-from partgraph.streaming import refresh
+from partgraph.streaming import crawlers, popular, refresh
 from partgraph.streaming import search_log as sl
+from partgraph.streaming.updates import SNAPSHOT_EVERY, current_counts, write_update
 
 CAT = schemas.DEFAULT_CATEGORY
 
@@ -71,18 +73,18 @@ def test_unique_users_stream_restarts_to_the_batch_result(spark, scratch):
     land(spark, landing, "b", SECOND + FIRST, 1)
     sl.run_to_completion(sl.start_unique_users(spark, landing, table, checkpoint))
     batch = au.unique_users_per_part(spark.createDataFrame(FIRST + SECOND, schemas.SEARCH_LOG), CAT)
-    assert counter(sl.current_counts(spark, table, ["part_number"])) == counter(batch)
+    assert counter(current_counts(spark, table, ["part_number"])) == counter(batch)
 
 
 def test_daily_counts_update_a_day_when_late_records_arrive(spark, scratch):
     landing, table, checkpoint = (os.path.join(scratch, x) for x in ("landing", "table", "checkpoint"))
     land(spark, landing, "a", FIRST, 0)
     sl.run_to_completion(sl.start_unique_users_daily(spark, landing, table, checkpoint))
-    before = {(r.day, r.part_number): r.cnt for r in sl.current_counts(spark, table, ["day", "part_number"]).collect()}
+    before = {(r.day, r.part_number): r.cnt for r in current_counts(spark, table, ["day", "part_number"]).collect()}
     assert (dt.date(2013, 1, 1), "cd2") not in before
     land(spark, landing, "b", SECOND, 1)
     sl.run_to_completion(sl.start_unique_users_daily(spark, landing, table, checkpoint))
-    after = counter(sl.current_counts(spark, table, ["day", "part_number"]))
+    after = counter(current_counts(spark, table, ["day", "part_number"]))
     batch = au.unique_users_daily(spark.createDataFrame(FIRST + SECOND, schemas.SEARCH_LOG))
     assert after == counter(batch)
     assert ((dt.date(2013, 1, 1), "cd2", 1)) in after
@@ -139,3 +141,104 @@ def test_refresh_counts_each_user_once_across_batches(spark, scratch):
         current = {r.part_number: r.cnt for r in refresh.stored_counts(spark, store).collect()}
         assert current["p"] == {1: 1, 2: 1, 3: 2}[day.day]
     assert refresh.stored_counts(spark, store).filter(F.col("part_number") == "p").first().cnt == 2
+
+
+def test_a_batch_stores_only_the_parts_it_changes(spark, scratch):
+    rows = [record(1, 1, "p", "u1"), record(2, 1, "q", "u1"), record(3, 2, "p", "u1"), record(4, 2, "q", "u2")]
+    log, store = spark.createDataFrame(rows, schemas.SEARCH_LOG), os.path.join(scratch, "store")
+    for day in refresh.batch_dates(log):
+        refresh.refresh_unique_users(spark, log, store, dates=[day])
+    assert counter(spark.read.parquet(f"{store}/counts/batch=1")) == Counter([("q", 2)])
+
+
+def test_a_refresh_stopped_before_its_commit_repeats_the_same_update(spark, scratch):
+    rows = [record(1, 1, "p", "u1"), record(2, 2, "p", "u2"), record(3, 2, "q", "u2")]
+    log, store = spark.createDataFrame(rows, schemas.SEARCH_LOG), os.path.join(scratch, "store")
+    first, second = refresh.batch_dates(log)
+    refresh.refresh_unique_users(spark, log, store, dates=[first])
+    done = spark.read.parquet(f"{store}/commits").checkpoint(eager=True)
+    refresh.refresh_unique_users(spark, log, store, dates=[second])
+    # Take the second commit back, as if the job had stopped just before it.
+    done.write.mode("overwrite").parquet(f"{store}/commits")
+    assert refresh.refresh_unique_users(spark, log, store) == [second]
+    assert counter(spark.read.parquet(f"{store}/counts/batch=1")) == Counter([("p", 2), ("q", 1)])
+    assert counter(refresh.stored_counts(spark, store)) == Counter([("p", 2), ("q", 1)])
+
+
+def test_counts_survive_snapshots_and_an_unfinished_one(spark, scratch):
+    table, expected = os.path.join(scratch, "counts"), {}
+    for number in range(2 * SNAPSHOT_EVERY + 2):
+        expected[number % 40] = number
+        changed = spark.createDataFrame([(number % 40, number)], "part long, cnt long").coalesce(1)
+        write_update(changed, table, number, ["part"])
+    assert counter(current_counts(spark, table, ["part"])) == Counter(expected.items())
+    last = f"{table}/batch={2 * SNAPSHOT_EVERY}"
+    spark.createDataFrame([], "part long, cnt long").write.mode("overwrite").parquet(last)
+    expected[24] = 24
+    assert counter(current_counts(spark, table, ["part"])) == Counter(expected.items())
+
+
+def alerts_one_by_one(rows, parts, days):
+    """Every user's searches in order of arrival, as the rule for alerts reads."""
+    found, span, by_user = Counter(), dt.timedelta(days=days), defaultdict(set)
+    for _, _, received, part, _, address, agent in rows:
+        key = "".join(c for c in part or "" if c.isalnum()).upper()
+        if key:
+            by_user[address or "", agent or ""].add((received, key))
+    for user, searches in by_user.items():
+        last = None
+        for at in sorted({received for received, _ in searches}):
+            count = len({part for received, part in searches if at - span < received <= at})
+            if count >= parts and (last is None or at >= last + span):
+                found[(*user, at, count)] += 1
+                last = at
+    return found
+
+
+def test_crawler_alerts_equal_a_scan_and_survive_a_restart(spark, scratch):
+    chosen = random.Random(4)
+    start = dt.datetime(2013, 3, 1)
+    rows = []
+    for i, hour in enumerate(sorted(chosen.choices(range(60 * 24), k=500))):
+        at = start + dt.timedelta(hours=hour)
+        rows.append((i, at, at, chosen.choice([f"p-{chosen.randint(0, 9)}", f"P{chosen.randint(0, 9)}", "--", None]),
+                     None, chosen.choice(["u1", "u1", "u2", None]), "A"))
+    # Two searches exactly a span apart, and copies that come again at once and much later.
+    rows += [(900 + i, start + dt.timedelta(days=61 + 3 * i), start + dt.timedelta(days=61 + 3 * i), f"x{i}", None, "u3", "A") for i in range(6)]
+    landing, table, checkpoint = (os.path.join(scratch, x) for x in ("landing", "table", "checkpoint"))
+    # Searches of one moment stay in one file.
+    cuts = [0, *(next(i for i in range(n, len(rows)) if rows[i][2] != rows[i - 1][2]) for n in (150, 300)), len(rows)]
+    for order in range(3):
+        land(spark, landing, str(order), rows[cuts[order] : cuts[order + 1]] + rows[:5], order)
+        crawler = crawlers.start_crawler_alerts(spark, landing, table, checkpoint, parts=3, days=3, max_files_per_trigger=1)
+        sl.run_to_completion(crawler)
+    expected = alerts_one_by_one(rows, 3, 3)
+    assert len(expected) > 10
+    assert counter(crawlers.stored_alerts(spark, table)) == expected
+
+
+def test_an_empty_log_gives_no_alerts_and_no_popular_parts(spark, scratch):
+    landing, table, checkpoint = (os.path.join(scratch, x) for x in ("landing", "table", "checkpoint"))
+    land(spark, landing, "a", [], 0)
+    sl.run_to_completion(crawlers.start_crawler_alerts(spark, landing, f"{table}/a", f"{checkpoint}/a"))
+    sl.run_to_completion(popular.start_most_searched_parts(spark, landing, f"{table}/b", f"{checkpoint}/b"))
+    assert crawlers.stored_alerts(spark, f"{table}/a").collect() == []
+    assert popular.most_searched_parts(spark, f"{table}/b").collect() == []
+
+
+def test_popular_parts_are_listed_and_rare_ones_are_not(spark, scratch):
+    landing, table, checkpoint = (os.path.join(scratch, x) for x in ("landing", "table", "checkpoint"))
+    log = spark.range(200_000).select(
+        F.col("id").alias("search_id"), F.timestamp_seconds("id").alias("ts"), F.timestamp_seconds("id").alias("received_at"),
+        # Part k of 40 draws k + 1 searches in 20,000; others are searched once.
+        F.when(F.col("id") % 20_000 < 820, F.concat(F.lit("hot-"), F.floor((F.sqrt(8 * (F.col("id") % 20_000) + 1) - 1) / 2)))
+        .when(F.col("id") % 3 > 0, F.concat(F.lit("once"), "id")).alias("part_number"),
+        F.lit(None).cast("string").alias("category"), F.lit("a").alias("ct_remote_address"), F.lit("b").alias("ct_user_agent"),
+    )
+    exact = {f"HOT{k}": 10 * (k + 1) for k in range(40)}
+    for half in range(2):
+        log.filter(F.col("id") % 2 == half).coalesce(1).write.parquet(f"{landing}/chunk={half}")
+        sl.run_to_completion(popular.start_most_searched_parts(spark, landing, table, checkpoint, max_files_per_trigger=1))
+    found = {row.part_key: row.searches for row in popular.most_searched_parts(spark, table).collect()}
+    assert {part for part, n in exact.items() if n >= 200} <= found.keys() <= {part for part, n in exact.items() if n >= 100}
+    assert all(abs(n - exact[part]) <= 100 for part, n in found.items())
