@@ -12,14 +12,18 @@ in the document: the search loses nothing. Candidates are then verified by
 their exact shingle containment.
 
 Words are runs of letters and digits in lower case, so that punctuation and
-capitals hide nothing. Defined results: an item or document with fewer than
-five words has no shingles and is never matched; null texts count as empty;
+capitals hide nothing. An item with fewer than five words is one shingle of its
+own length, so it leaks where its whole phrase stands; ``shortest`` leaves out items
+with fewer words than that, such as one-word answers. Defined results: items
+and documents without a word are never matched; null texts count as empty;
 equal items and repeated rows match alike; a document without an id can't be
 named in a result, but :func:`drop_leaks` removes it like any other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +35,22 @@ CONTAINMENT = 0.8
 WORD_BREAK = r"[^\p{L}\p{N}]+"
 
 
-def _shingles(frame: DataFrame, *kept: str) -> DataFrame:
-    """The distinct shingle hashes of each row's ``text``, as ``_shingles``."""
+def _with_words(frame: DataFrame, *kept: str) -> DataFrame:
+    """The kept columns and the hashes of the words of ``text``, as ``_words``."""
     words = F.array_remove(F.split(F.lower(F.coalesce(F.col("text"), F.lit(""))), WORD_BREAK), "")
-    hashed = computed_once(frame, F.transform(words, lambda word: F.xxhash64(word)).alias("_words")).select(*kept, "_words")
-    places = F.slice("_words", F.lit(1), F.greatest(F.size("_words") - (SHINGLE - 1), F.lit(0)))
-    return computed_once(hashed, F.array_distinct(F.transform(
-        places, lambda first, place: F.xxhash64(first, *[F.get("_words", place + step) for step in range(1, SHINGLE)])
-    )).alias("_shingles")).drop("_words")
+    return computed_once(frame, F.transform(words, lambda word: F.xxhash64(word)).alias("_words")).select(*kept, "_words")
+
+
+def _phrases(length: int) -> Column:
+    """The hashes of all runs of so many words."""
+    places = F.slice("_words", F.lit(1), F.greatest(F.size("_words") - (length - 1), F.lit(0)))
+    return F.transform(places, lambda first, place: F.xxhash64(first, *[F.get("_words", place + step) for step in range(1, length)]))
+
+
+def _shingles(frame: DataFrame, lengths: Sequence[int], *kept: str) -> DataFrame:
+    """The distinct hashes of each text's shingles of the given lengths, as ``_shingles``."""
+    phrases = F.concat(*[_phrases(length) for length in lengths])
+    return computed_once(_with_words(frame, *kept), F.array_distinct(phrases).alias("_shingles")).drop("_words")
 
 
 def _sketch_size(n_shingles: Column, containment: float) -> Column:
@@ -47,26 +59,30 @@ def _sketch_size(n_shingles: Column, containment: float) -> Column:
     return (F.floor(largest * (1 - containment) + 1e-9) + 1).cast("int")
 
 
-def item_shingles(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """(_item, n_shingles, shingle, sketched) of the benchmark. Equal texts
-    are one item here, named by the text's hash."""
+def item_shingles(items: DataFrame, containment: float = CONTAINMENT, shortest: int = 1) -> DataFrame:
+    """(_item, length, n_shingles, shingle, sketched) of the benchmark, ``length`` being
+    the words in a shingle. Equal texts are one item here, named by the text's hash."""
     distinct = items.select("text").distinct().withColumn("_item", F.xxhash64("text"))
-    hashed = _shingles(distinct, "_item").filter(F.size("_shingles") > 0)
-    sized = hashed.select("_item", F.sort_array("_shingles").alias("_shingles"), F.size("_shingles").alias("n_shingles"))
-    return sized.select(
-        "_item", "n_shingles", F.posexplode("_shingles").alias("_rank", "shingle")
+    words = _with_words(distinct, "_item").filter(F.size("_words") >= max(shortest, 1))
+    length = F.least(F.size("_words"), F.lit(SHINGLE))
+    own = F.coalesce(*[F.when(length == n, _phrases(n)) for n in range(1, SHINGLE + 1)])
+    hashed = computed_once(words, length.alias("length"), F.sort_array(F.array_distinct(own)).alias("_shingles"))
+    return hashed.select(
+        "_item", "length", F.size("_shingles").alias("n_shingles"), F.posexplode("_shingles").alias("_rank", "shingle")
     ).withColumn("sketched", F.col("_rank") < _sketch_size(F.col("n_shingles"), containment)).drop("_rank")
 
 
-def leaks(documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+def leaks(documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT, shortest: int = 1) -> DataFrame:
     """(document, item, containment) of every leaked item, where ``document``
     is (doc_id, text hash) and ``item`` the hash of the item's text."""
-    index = written(item_shingles(items, containment), "benchmark-shingles")
+    index = written(item_shingles(items, containment, shortest), "benchmark-shingles")
+    # Five lengths at most; those that no item has are not looked for.
+    lengths = [row.length for row in index.select("length").distinct().collect()] or [SHINGLE]
     named = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), "text")
-    shingles = _shingles(named, "document").select("document", F.explode("_shingles").alias("shingle"))
+    shingles = _shingles(named, lengths, "document").select("document", F.explode("_shingles").alias("shingle"))
     found = shingles.join(index.filter("sketched").select("shingle", "_item"), "shingle")
     candidates = written(found.select("document", "_item").distinct(), "leak-candidates")
-    probed = _shingles(named.join(candidates.select("document").distinct(), "document", "left_semi"), "document")
+    probed = _shingles(named.join(candidates.select("document").distinct(), "document", "left_semi"), lengths, "document")
     shared = (
         probed.join(candidates, "document")
         .select("document", "_item", F.explode("_shingles").alias("shingle"))
@@ -79,9 +95,9 @@ def leaks(documents: DataFrame, items: DataFrame, containment: float = CONTAINME
     )
 
 
-def drop_leaks(documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+def drop_leaks(documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT, shortest: int = 1) -> DataFrame:
     """The documents that hold no benchmark item, with all columns unchanged."""
-    leaked = written(leaks(documents, items, containment).select("document").distinct(), "leaked-documents")
+    leaked = written(leaks(documents, items, containment, shortest).select("document").distinct(), "leaked-documents")
     keyed = documents.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
     leaked = leaked.select(F.col("document.doc_id").alias("_leaked_id"), F.col("document.text_hash").alias("_leaked_hash"))
     same = F.col("_id").eqNullSafe(F.col("_leaked_id")) & (F.col("_hash") == F.col("_leaked_hash"))

@@ -5,7 +5,8 @@ when both have ``NEAR_WORDS`` words or more and few edits (a word replaced,
 added or left out) turn one into the other: one edit, or one for every
 ``WORDS_PER_EDIT`` words of the shorter line if that is more. A line is dropped wherever an
 earlier one, by document id and place, is its duplicate. Lines of fewer than
-``SHORTEST`` words, such as headings and list items, are never duplicates.
+``shortest`` words are never duplicates. It is a parameter, ``SHORTEST`` unless given, since
+headings, list items and closing brackets repeat in clean documents too; 1 drops every repeated line.
 
 Lines within one edit are found by a deletion-neighbourhood join: every line
 gives the hashes of itself and itself without any one word, and lines with an
@@ -112,7 +113,7 @@ def _keyed_lines(lines: DataFrame) -> DataFrame:
     return lines.mapInArrow(keyed, T.StructType([*rest.schema.fields, T.StructField("keys", T.ArrayType(T.LongType()))]))
 
 
-def _line_occurrences(documents: DataFrame) -> DataFrame:
+def _line_occurrences(documents: DataFrame, shortest: int) -> DataFrame:
     """(document, place, line, line_check, parts): every line that counts, named
     by two hashes, with the keys of what a near line shares with it."""
     named = documents.select(_document().alias("document"), "text")
@@ -129,7 +130,7 @@ def _line_occurrences(documents: DataFrame) -> DataFrame:
         # A line one word shorter may have shorter parts.
         length == shorter, F.array(part(length, 0), part(length, 1))
     ).otherwise(F.array(part(length, 0), part(length, 1), part(shorter, 0), part(shorter, 1)))
-    keyed = _keyed_lines(hashed.filter(n_words >= SHORTEST).select(
+    keyed = _keyed_lines(hashed.filter(n_words >= max(shortest, 1)).select(
         "document", "place", F.xxhash64("_words").alias("line"), F.xxhash64(F.lit(1), "_words").alias("line_check"),
         parts.alias("parts"), F.when(n_words >= LONG, hashes).alias("words"),
     ))
@@ -332,9 +333,9 @@ def _near_lines(lines: DataFrame) -> DataFrame:
     return compared.filter(_within_one_edit(F.col("words"), F.col("other_words"))).select("number").distinct()
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
+def repeated_lines(documents: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """(document, places): the lines to drop from each document that has any."""
-    occurrences = written(_line_occurrences(documents), "lines")
+    occurrences = written(_line_occurrences(documents, shortest), "lines")
     rank = F.struct("document", "place")
     distinct = written(
         occurrences.groupBy(*LINE).agg(F.min(rank).alias("first"), F.max(rank).alias("last"), F.first("parts").alias("parts")), "distinct-lines"
@@ -353,11 +354,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     return found.groupBy("document").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
 
-def drop_repeated_lines(documents: DataFrame) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """The documents without their repeated lines. ``n_chars``, if there is
     such a column, follows the text; all other columns are unchanged."""
     rows = documents.select(F.struct("*").alias("_row"), _document().alias("document"))
-    found = rows.join(repeated_lines(documents), "document", "left")
+    found = rows.join(repeated_lines(documents, shortest), "document", "left")
     split = computed_once(found, F.when(F.col("places").isNotNull(), F.split("_row.text", "\n")).alias("_lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "places")
     joined = computed_once(split, F.when(
