@@ -32,7 +32,9 @@ def search_sketch(log: DataFrame) -> DataFrame:
 
 
 def merged(sketches: DataFrame) -> DataFrame:
-    return sketches.agg(F.sum("searches").alias("searches"), F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+    """One sketch of a few. They are merged in one task, since a task without any
+    sketch has no item type to pass on, which Spark refuses."""
+    return sketches.coalesce(1).agg(F.sum("searches").alias("searches"), F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
 
 
 def frequent_parts(sketch: DataFrame, share: float = SHARE) -> DataFrame:

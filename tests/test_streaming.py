@@ -242,3 +242,9 @@ def test_popular_parts_are_listed_and_rare_ones_are_not(spark, scratch):
     found = {row.part_key: row.searches for row in popular.most_searched_parts(spark, table).collect()}
     assert {part for part, n in exact.items() if n >= 200} <= found.keys() <= {part for part, n in exact.items() if n >= 100}
     assert all(abs(n - exact[part]) <= 100 for part, n in found.items())
+
+
+def test_sketches_merge_though_some_tasks_have_none(spark):
+    sketch = popular.search_sketch(spark.createDataFrame([("a-1",), ("A1",), (None,)], "part_number string")).checkpoint(eager=True)
+    found = popular.frequent_parts(popular.merged(sketch.unionByName(sketch.filter("searches < 0"))))
+    assert counter(found) == Counter([("A1", 2)])
