@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from partgraph.operators.centrality import central_nodes
 from partgraph.operators.search_categories import fill_search_categories
 from partgraph.operators.searches import resolve_searches, search_sessions
+from partgraph.plans.catalog import catalog_short_lines, current_catalog, run_current_catalog
 from partgraph.plans.searches import run_search_catalog_state
 from partgraph.sources import tables
 
@@ -73,3 +74,9 @@ def test_short_catalogue_lines_are_set_aside(spark, sf001, scratch):
     run_search_catalog_state(log, lines, f"{scratch}/state", f"{scratch}/short")
     assert spark.read.text(f"{scratch}/short").count() > 0
     assert spark.read.text(f"{scratch}/state").count() >= log.select("search_id").distinct().count()
+
+
+def test_the_current_catalogue_is_written_without_short_lines(spark, sf001, scratch):
+    run_current_catalog(tables.catalog_lines(spark, sf001), f"{scratch}/current", f"{scratch}/short")
+    assert spark.read.text(f"{scratch}/current").count() == current_catalog(spark, sf001).count()
+    assert spark.read.text(f"{scratch}/short").count() == catalog_short_lines(spark, sf001).count() > 0
