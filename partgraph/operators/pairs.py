@@ -110,7 +110,13 @@ def ordered_pairs_within_groups(
     )
     condition = [F.col(c) == F.col(f"_r_{c}") for c in group_cols]
     condition += [F.col("_row") == F.col("_r_row"), F.col("_col") == F.col("_r_col"), F.col("a") != F.col("b")]
-    joined = left.join(right, condition, "inner")
+    # Few members can have very many pairs. A broadcast would copy the members through
+    # the driver and leave all pairs to the tasks that read them, and adaptive execution
+    # would put small buckets into one task; a given number of partitions prevents both.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.repartition(tasks, *group_cols, "_row", "_col")
+    right = right.repartition(tasks, *[f"_r_{c}" for c in group_cols], "_r_row", "_r_col")
+    joined = left.join(right.hint("merge"), condition, "inner")
     return joined.select(
         *group_cols,
         "a",
