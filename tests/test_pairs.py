@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from partgraph.operators.groups import expand_groups
+from partgraph.operators.pairs import ordered_pairs_within_groups
 
 
 def tasks_with_rows(frame) -> int:
     return frame.select(F.spark_partition_id()).distinct().count()
 
 
+def test_pairs_of_few_members_are_made_by_many_tasks(spark):
+    members = spark.range(0, 2000, 1, 1).select((F.col("id") % 40).alias("team"), F.concat(F.lit("P"), "id").alias("part"))
+    pairs = ordered_pairs_within_groups(members, ["team"], "part")
+    assert pairs.count() == 40 * 50 * 49
+    assert tasks_with_rows(pairs) > 4
+
+
 def test_pairs_of_short_group_lines_are_made_by_many_tasks(spark):
     lines = [(f"G{group}", "\x07".join(f"t\x07PART{group}X{number}" for number in range(50))) for group in range(40)]
     pairs = expand_groups(spark.createDataFrame(lines, "group_id string, members string").coalesce(1))
