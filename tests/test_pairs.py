@@ -1,11 +1,15 @@
-"""Pairs are spread over tasks by their number, not by the size of the members."""
+"""Pairs are spread over tasks by their number, not by the size of the members, and shuffled little."""
 
 from __future__ import annotations
 
+import re
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from partgraph.operators.groups import expand_groups
 from partgraph.operators.pairs import ordered_pairs_within_groups
+from partgraph.plans.related import build_related_summary
 
 
 def tasks_with_rows(frame) -> int:
@@ -25,3 +29,18 @@ def test_pairs_of_short_group_lines_are_made_by_many_tasks(spark):
     assert pairs.count() == 40 * 50 * 49
     assert tasks_with_rows(pairs) > 4
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_related_parts_are_shuffled_once_as_counts(spark):
+    # Searches made up for the test: one user looks up A and B on two days, another all three on one.
+    searches = [("u", day, part) for day in (1, 2) for part in "AB"] + [("v", 2, part) for part in "ABC"] + [("u", 3, "C"), ("u", 3, "A")]
+    rows = [(n, datetime(2020, 1, day), part, "cat" + part, user, None) for n, (user, day, part) in enumerate(searches)]
+    log = spark.createDataFrame(rows, "search_id long, ts timestamp, part_number string, category string, ct_remote_address string, ct_user_agent string")
+    summary = build_related_summary(log)
+    weights = {"AB": 2, "AC": 2, "BC": 1}
+    assert sorted(map(tuple, summary.collect())) == sorted(
+        (x, y, weight, f"cat{x}", f"cat{y}") for pair, weight in weights.items() for x, y in (pair, pair[::-1])
+    )
+    plan = build_related_summary(log)._jdf.queryExecution().executedPlan().toString()
+    above = plan[: re.search(r"SortMergeJoin.*_row#", plan).start()]
+    assert above.count("Exchange") == 1
