@@ -149,17 +149,20 @@ def encode_pieces(documents: DataFrame, model: str | None = None, compare: bool
     return named.mapInArrow(encoded, "doc_id long, piece_ids array<int>, packed binary, decoded string, agrees boolean")
 
 
-def piece_digests(encoded: DataFrame) -> DataFrame:
-    """The number of ids and digests of the ids and of the decoded text."""
+def piece_digests(encoded: DataFrame, *more: str) -> DataFrame:
+    """The number of ids and digests of the ids and of the decoded text, and the
+    columns named in ``more``."""
     return encoded.select(
         "doc_id",
         F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
     )
 
 
 def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the number of its pieces and digests of its ids and
-    of the text they decode to, to compare encodings without storing them."""
-    return piece_digests(encode_pieces(read_table(spark, tables_dir, "documents")))
+    of the text they decode to, to compare encodings without storing them, and
+    whether the sentencepiece library gives it the same ids."""
+    return piece_digests(encode_pieces(read_table(spark, tables_dir, "documents"), compare=True), "agrees")

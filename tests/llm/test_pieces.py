@@ -7,7 +7,7 @@ import os
 import random
 import struct
 
-from partgraph.llm.pieces import PieceEncoder, encode_pieces, piece_digests, read_model
+from partgraph.llm.pieces import PieceEncoder, encode_pieces, piece_digests, piece_encoded_documents, read_model
 from partgraph.sources.tables import read_table
 
 PARTS = ["a", "th", "the", " ", "  ", "▁", "\n", "\t", "é", "é", "中", "😀", "\x00", "\xa0", "<0x0A>", "<s>", "ing", "    ", "1", "00", ".", "”", "».", "²", "_", "�"]
@@ -39,3 +39,8 @@ def test_odd_texts_and_digests(spark, documents):
         want.append((number, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
     assert sorted(map(tuple, piece_digests(encode_pieces(documents(texts))).collect())) == want
     assert encode_pieces(documents(["a"]).limit(0)).count() == 0
+
+
+def test_encoded_documents_are_compared_with_the_library(spark, data_root):
+    encoded = piece_encoded_documents(spark, os.path.join(data_root, "sf0.001"))
+    assert encoded.count() == encoded.filter("agrees").count() > 0
