@@ -26,19 +26,26 @@ def central_nodes(links: DataFrame) -> DataFrame:
     A walk that starts anew goes anywhere with equal chance, whether it was stuck
     or not. Nodes without links onward thus scale all scores alike, and the rounds
     leave them out until the end. The scores get an exchange of their own, so that
-    the links of a hub can be split."""
+    the links of a hub can be split.
+
+    Every round shuffles what all links pass on, so the rounds work with numbers
+    instead of names, and a node's score is divided by its total weight before it
+    meets the links."""
     shared_dir(links.sparkSession)
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total")).hint("rebalance")
-    shares = links.join(totals, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("share")).checkpoint(eager=True)
-    nodes = shares.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    scores = nodes.select("node", F.lit(1.0).alias("score"), F.lit(0.0).alias("before")).checkpoint(eager=True)
+    links = links.checkpoint(eager=True)
+    names = links.select(F.explode(F.array("source", "target")).alias("name")).distinct()
+    names = names.withColumn("node", F.monotonically_increasing_id()).checkpoint(eager=True)
+    numbers = names.hint("rebalance")
+    weights = links.join(numbers.toDF("target", "to"), "target").join(numbers.toDF("source", "from"), "source").select("from", "to", "weight").checkpoint(eager=True)
+    totals = weights.groupBy(F.col("from").alias("node")).agg(F.sum("weight").alias("total"))
+    scores = names.join(totals, "node", "left").select("node", "total", F.lit(1.0).alias("score"), F.lit(0.0).alias("before")).checkpoint(eager=True)
     while not scores.filter(F.abs(F.col("score") - F.col("before")) > SETTLED * F.col("score")).isEmpty():
         for _ in range(ROUNDS_PER_CHECKPOINT):
-            known = scores.select(F.col("node").alias("source"), "score").hint("rebalance")
-            received = shares.join(known, "source").groupBy(F.col("target").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("received"))
+            passed_on = scores.filter("total IS NOT NULL").select(F.col("node").alias("from"), (F.col("score") / F.col("total")).alias("part")).hint("rebalance")
+            received = weights.join(passed_on, "from").groupBy(F.col("to").alias("node")).agg(F.sum(F.col("weight") * F.col("part")).alias("received"))
             scores = scores.join(received, "node", "left").select(
-                "node", (1 + DAMPING * F.coalesce("received", F.lit(0.0))).alias("score"), F.col("score").alias("before")
+                "node", "total", (1 + DAMPING * F.coalesce("received", F.lit(0.0))).alias("score"), F.col("score").alias("before")
             )
         scores = scores.checkpoint(eager=True)
     total = scores.agg(F.sum("score")).first()[0]
-    return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+    return scores.join(names, "node").select(F.col("name").alias("node"), (F.col("score") / F.lit(total)).alias("score"))

@@ -6,8 +6,10 @@ from __future__ import annotations
 import datetime
 import os
 import random
+import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from partgraph.operators.centrality import central_nodes
@@ -69,6 +71,17 @@ def test_central_nodes_solve_the_equations(spark):
     assert max(abs(scores[node] / exact[place[node]] - 1) for node in nodes) < 0.01
 
 
+def test_central_nodes_are_numbered_for_the_rounds(spark):
+    links = [("a", "b", 1), ("a", "c", 3), ("b", "a", 1), ("c", "b", 2)]
+    found = central_nodes(spark.createDataFrame(links, "source string, target string, weight int"))
+    numbers = {name: number for number, name in enumerate("abc")}
+    same = central_nodes(spark.createDataFrame([(numbers[a], numbers[b], w) for a, b, w in links], "source long, target long, weight int"))
+    scores = dict(map(tuple, same.collect()))
+    assert {numbers[row.node]: row.score for row in found.collect()} == pytest.approx(scores)
+    # Only the last join, after all rounds, meets the names.
+    assert re.search(r"ExistingRDD\[node#\d+L,", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_short_catalogue_lines_are_set_aside(spark, sf001, scratch):
     log, lines = tables.search_log(spark, sf001), tables.catalog_lines(spark, sf001)
     run_search_catalog_state(log, lines, f"{scratch}/state", f"{scratch}/short")
