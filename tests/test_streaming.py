@@ -217,6 +217,11 @@ def test_crawler_alerts_equal_a_scan_and_survive_a_restart(spark, scratch):
     assert counter(crawlers.stored_alerts(spark, table)) == expected
 
 
+def test_only_users_with_enough_searches_are_watched(spark):
+    searches = spark.createDataFrame([("u1", "A", "P1", 1), ("u1", "A", "P2", 2), ("u2", "A", "P1", 1)], "address string, agent string, part string, at long")
+    assert {row.address for row in crawlers.of_busy_users(searches, parts=2).collect()} == {"u1"}
+
+
 def test_an_empty_log_gives_no_alerts_and_no_popular_parts(spark, scratch):
     landing, table, checkpoint = (os.path.join(scratch, x) for x in ("landing", "table", "checkpoint"))
     land(spark, landing, "a", [], 0)
